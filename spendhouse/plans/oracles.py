@@ -1,0 +1,5 @@
+"""Independent DuckDB SQL stating what some queries return, over the input tables
+registered as views under their own names. Used by the test suite to check the Spark
+jobs; filled per query below."""
+
+ORACLE_SQL: dict[str, str] = {}
