@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendhouse.functions.text import blank_to_null
+from spendhouse.sources.raw import RAW_COLUMNS
 
 MONEY = "decimal(15,2)"
 
@@ -84,14 +85,23 @@ def latest_version_order() -> list[Column]:
             F.col("payment_date").desc_nulls_last()]
 
 
+def version_tie_breakers() -> list[str]:
+    """Raw fields, in declared order, that settle versions equal on the three keys, so
+    that the same version survives on every run."""
+    return [c for c in RAW_COLUMNS if c != "record_id"]
+
+
 def dedup_payments(typed: DataFrame, tie_breakers: list[str] | None = None) -> DataFrame:
     """One row per non-null record_id: the latest published version of a re-sent record,
     with ``copies`` counting every input row of that id.
 
-    One shuffle on record_id; the window keeps the top row per id, which Spark plans as
-    a group limit, so no id's rows are held beyond one sort run.
+    One shuffle on record_id; the window keeps the top row per id. Versions equal on all
+    three keys are settled by ``tie_breakers`` (default: the raw fields in order); the
+    extra sort keys are only compared within one id.
     """
-    tie = [F.col(c).asc_nulls_first() for c in (tie_breakers or [])]
+    if tie_breakers is None:
+        tie_breakers = version_tie_breakers()
+    tie = [F.col(c).asc_nulls_first() for c in tie_breakers]
     w = Window.partitionBy("record_id")
     ordered = w.orderBy(*latest_version_order(), *tie)
     return (typed.where(F.col("record_id").isNotNull())
