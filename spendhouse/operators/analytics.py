@@ -121,7 +121,8 @@ def great_circle_miles(lat1: Column, lng1: Column, lat2: float, lng2: float) ->
 
 
 def nearest_hub_miles(lat: Column, lng: Column, hubs=HUBS) -> Column:
-    return F.least(*[great_circle_miles(lat, lng, h_lat, h_lng) for _, h_lat, h_lng in hubs])
+    distances = [great_circle_miles(lat, lng, h_lat, h_lng) for _, h_lat, h_lng in hubs]
+    return distances[0] if len(distances) == 1 else F.least(*distances)
 
 
 def active_demand_signals(forecast: DataFrame) -> DataFrame:

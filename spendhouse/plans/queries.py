@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendhouse.functions import text as T
 from spendhouse.operators import (analytics, dimensions, entities, facts, geography, keys,
                                   locations, mappings, quality)
-from spendhouse.operators.products import clean_product_slots, unpivot_product_slots
+from spendhouse.operators import products
 from spendhouse.operators.staging import (TYPED_COLUMNS, recipient_id, repair_dates)
 from spendhouse.plans import stages
 from spendhouse.plans.warehouse import Warehouse
@@ -53,7 +53,7 @@ def build_dim_payer(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return dimensions.build_dim_product(unpivot_product_slots(_with_record_id(w.raw), [], "v2"))
+    return dimensions.build_dim_product(products.unpivot_product_slots(_with_record_id(w.raw), [], "v2"))
 
 
 def build_dim_nature(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,9 +546,9 @@ def expand_hospital_names(spark: SparkSession, folder: str) -> DataFrame:
     return values.select("hospital_name", T.expand_hospital_name(F.col("hospital_name")).alias("expanded"))
 
 
-def clean_product_slots_query(spark: SparkSession, folder: str) -> DataFrame:
+def clean_product_slots(spark: SparkSession, folder: str) -> DataFrame:
     rows = _with_record_id(Warehouse(spark, folder).raw)
-    return clean_product_slots(rows, ["record_id"], "v2")
+    return products.clean_product_slots(rows, ["record_id"], "v2")
 
 
 def strip_product_suffixes(spark: SparkSession, folder: str) -> DataFrame:
@@ -557,9 +557,9 @@ def strip_product_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     return values.select("product_name", T.strip_product_suffix(F.col("product_name")).alias("short_name"))
 
 
-def unpivot_product_slots_query(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_product_slots(spark: SparkSession, folder: str) -> DataFrame:
     rows = _with_record_id(Warehouse(spark, folder).raw)
-    return unpivot_product_slots(rows, ["record_id"], "v2")
+    return products.unpivot_product_slots(rows, ["record_id"], "v2")
 
 
 def upsert_synonym_maps(spark: SparkSession, folder: str) -> DataFrame:
