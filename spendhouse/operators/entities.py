@@ -10,13 +10,16 @@ from spendhouse.functions.text import (blank_to_null, clean_company_name, collap
                                        title_v1, title_v2)
 from spendhouse.operators.company_rules import PARENT_COMPANY_RULES
 from spendhouse.operators.hospital_rules import HOSPITAL_SYSTEM_RULES
-from spendhouse.operators.rules import apply_on_distinct, compile_rules
+from spendhouse.operators.rules import apply_on_distinct, apply_on_distinct_rows, compile_rules
 
 
-def hospital_system_expr(name: Column, city: Column, state: Column, style: str = "v1",
-                         case_sensitive: bool = False) -> Column:
+def hospital_systems(df: DataFrame, name_col: str, city_col: str, state_col: str, out_col: str,
+                     style: str = "v1", case_sensitive: bool = False) -> DataFrame:
+    """Add ``out_col``: the health system of each row (no de-duplication)."""
+    name = F.col(name_col)
     fallback = title_v1(F.trim(name)) if style == "v1" else title_v2(F.trim(name))
-    return compile_rules(HOSPITAL_SYSTEM_RULES, name, fallback, city, state, style, case_sensitive)
+    return compile_rules(df, HOSPITAL_SYSTEM_RULES, name_col, out_col, fallback, city_col,
+                         state_col, style, case_sensitive)
 
 
 def resolve_hospital_systems(df: DataFrame, name_col: str, city_col: str, state_col: str,
@@ -25,25 +28,26 @@ def resolve_hospital_systems(df: DataFrame, name_col: str, city_col: str, state_
     """Roll hospital names up to their health system (city and state separate
     namesakes); unmatched names are title-cased. Evaluated on distinct
     (name, city, state) and joined back."""
-    expr = hospital_system_expr(F.col(name_col), F.col(city_col), F.col(state_col), style,
-                                case_sensitive)
-    return apply_on_distinct(df, [name_col, city_col, state_col], out_col, expr)
+    return apply_on_distinct_rows(
+        df, [name_col, city_col, state_col], out_col,
+        lambda d: hospital_systems(d, name_col, city_col, state_col, out_col, style, case_sensitive))
 
 
-def parent_company_expr(name: Column, style: str = "v1", case_sensitive: bool = False) -> Column:
-    if style == "v1":
-        fallback = clean_company_name(title_v1(name))
-    else:
-        fallback = title_v2(collapse_spaces(name))
-    return compile_rules(PARENT_COMPANY_RULES, name, fallback, style=style,
+def parent_companies(df: DataFrame, name_col: str, out_col: str, style: str = "v1",
+                     case_sensitive: bool = False) -> DataFrame:
+    """Add ``out_col``: the parent company of each row (no de-duplication)."""
+    name = F.col(name_col)
+    fallback = clean_company_name(title_v1(name)) if style == "v1" else title_v2(collapse_spaces(name))
+    return compile_rules(df, PARENT_COMPANY_RULES, name_col, out_col, fallback, style=style,
                          case_sensitive=case_sensitive)
 
 
 def resolve_parent_companies(df: DataFrame, name_col: str, out_col: str, style: str = "v1",
                              case_sensitive: bool = False) -> DataFrame:
     """Map maker and brand names to their parent company (distinct names only)."""
-    return apply_on_distinct(df, [name_col], out_col,
-                             parent_company_expr(F.col(name_col), style, case_sensitive))
+    return apply_on_distinct_rows(
+        df, [name_col], out_col,
+        lambda d: parent_companies(d, name_col, out_col, style, case_sensitive))
 
 
 # Phrasings that carry a paying entity's operating name, tested in this order.

@@ -36,60 +36,88 @@ def R(result=None, like=(), eq=(), not_like=(), city=(), state=(), replace=None,
                 as_tuple(state), replace, only)
 
 
-def _norm(c: Column, case_sensitive: bool) -> Column:
-    return c if case_sensitive else F.lower(c)
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _lit(v: str, case_sensitive: bool) -> str:
-    return v if case_sensitive else v.lower()
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def rule_condition(rule: Rule, name: Column, city: Column | None = None,
-                   state: Column | None = None, case_sensitive: bool = False) -> Column:
-    n = _norm(name, case_sensitive)
-    anyof = [n.like(_lit(p, case_sensitive)) for p in rule.like]
-    anyof += [n == F.lit(_lit(v, case_sensitive)) for v in rule.eq]
-    cond = reduce(lambda a, b: a | b, anyof) if anyof else F.lit(True)
-    for p in rule.not_like:
-        cond = cond & ~n.like(_lit(p, case_sensitive))
+def _cmp(col_sql: str, case_sensitive: bool) -> str:
+    return col_sql if case_sensitive else f"lower({col_sql})"
+
+
+def _val(v: str, case_sensitive: bool) -> str:
+    return sql_string(v if case_sensitive else v.lower())
+
+
+def rule_condition_sql(rule: Rule, name: str, city: str | None = None, state: str | None = None,
+                       case_sensitive: bool = False) -> str:
+    """SQL condition of one rule over the named columns."""
+    n = _cmp(quote(name), case_sensitive)
+    anyof = [f"{n} LIKE {_val(p, case_sensitive)}" for p in rule.like]
+    anyof += [f"{n} = {_val(v, case_sensitive)}" for v in rule.eq]
+    parts = ["(" + " OR ".join(anyof) + ")"] if anyof else []
+    parts += [f"NOT {n} LIKE {_val(p, case_sensitive)}" for p in rule.not_like]
     if rule.city:
-        cond = cond & _norm(city, case_sensitive).isin([_lit(v, case_sensitive) for v in rule.city])
+        vals = ", ".join(_val(v, case_sensitive) for v in rule.city)
+        parts.append(f"{_cmp(quote(city), case_sensitive)} IN ({vals})")
     if rule.state:
-        cond = cond & _norm(state, case_sensitive).isin([_lit(v, case_sensitive) for v in rule.state])
-    return cond
+        vals = ", ".join(_val(v, case_sensitive) for v in rule.state)
+        parts.append(f"{_cmp(quote(state), case_sensitive)} IN ({vals})")
+    return " AND ".join(parts) if parts else "true"
 
 
-def rule_value(rule: Rule, name: Column) -> Column:
+def rule_value_sql(rule: Rule, name: str) -> str:
     if rule.replace:
-        return F.replace(name, F.lit(rule.replace[0]), F.lit(rule.replace[1]))
-    return F.lit(rule.result)
+        return f"replace({quote(name)}, {sql_string(rule.replace[0])}, {sql_string(rule.replace[1])})"
+    return sql_string(rule.result)
 
 
-def compile_rules(rules: list[Rule], name: Column, fallback: Column, city: Column | None = None,
-                  state: Column | None = None, style: str = "v1",
-                  case_sensitive: bool = False) -> Column:
-    """One ``CASE WHEN`` chain over ``rules`` in order, ending in ``fallback``."""
-    chain = None
-    for rule in rules:
-        if rule.only and rule.only != style:
-            continue
-        cond = rule_condition(rule, name, city, state, case_sensitive)
-        value = rule_value(rule, name)
-        chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-    return fallback if chain is None else chain.otherwise(fallback)
-
-
-def matched_rule(rules: list[Rule], name: Column, city: Column | None = None,
-                 state: Column | None = None, style: str = "v1",
-                 case_sensitive: bool = False) -> Column:
-    """Position (1-based) of the first matching rule, null when none matches."""
-    chain = None
+def rules_sql(rules: list[Rule], name: str, fallback: str, city: str | None = None,
+              state: str | None = None, style: str = "v1", case_sensitive: bool = False,
+              positions: bool = False) -> str:
+    """One SQL ``CASE`` over ``rules`` in order, ending in the SQL expression ``fallback``.
+    With ``positions`` the value is the 1-based position of the first matching rule."""
+    branches = []
     for pos, rule in enumerate(rules, start=1):
         if rule.only and rule.only != style:
             continue
-        cond = rule_condition(rule, name, city, state, case_sensitive)
-        chain = F.when(cond, F.lit(pos)) if chain is None else chain.when(cond, F.lit(pos))
-    return F.lit(None).cast("int") if chain is None else chain
+        value = str(pos) if positions else rule_value_sql(rule, name)
+        branches.append(f"WHEN {rule_condition_sql(rule, name, city, state, case_sensitive)} THEN {value}")
+    if not branches:
+        return fallback
+    return "CASE " + " ".join(branches) + f" ELSE {fallback} END"
+
+
+def compile_rules(df: DataFrame, rules: list[Rule], name: str, out_col: str, fallback: Column,
+                  city: str | None = None, state: str | None = None, style: str = "v1",
+                  case_sensitive: bool = False) -> DataFrame:
+    """Add ``out_col``: the first matching rule's value, else ``fallback``. The chain is
+    emitted as SQL text so that a few hundred branches cost one expression to build."""
+    with_fallback = df.withColumn("_rule_fallback", fallback)
+    expr = rules_sql(rules, name, "`_rule_fallback`", city, state, style, case_sensitive)
+    return with_fallback.withColumn(out_col, F.expr(expr)).drop("_rule_fallback")
+
+
+def matched_rule(df: DataFrame, rules: list[Rule], name: str, out_col: str,
+                 city: str | None = None, state: str | None = None, style: str = "v1",
+                 case_sensitive: bool = False) -> DataFrame:
+    """Add ``out_col``: the position of the first matching rule, null when none."""
+    expr = rules_sql(rules, name, "CAST(NULL AS INT)", city, state, style, case_sensitive,
+                     positions=True)
+    return df.withColumn(out_col, F.expr(expr))
+
+
+def apply_on_distinct_rows(df: DataFrame, keys: list[str], out_col: str, resolve) -> DataFrame:
+    """Run ``resolve`` (a function adding ``out_col`` to a DataFrame of the keys) once per
+    distinct key combination and join the result back null-safely."""
+    resolved = resolve(df.select(*keys).distinct())
+    renamed = resolved.select(*[F.col(k).alias(f"_k_{k}") for k in keys], out_col)
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
+    return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
 def apply_on_distinct(df: DataFrame, keys: list[str], out_col: str, expr: Column) -> DataFrame:

@@ -49,12 +49,11 @@ def parse_amount(c: Column) -> Column:
 
 
 def parse_us_date(c: Column) -> Column:
-    """month/day/year text as a date; null unless it names a real calendar day."""
+    """month/day/year text as a date; null unless it names a real calendar day. The
+    pattern test fixes the shape (one or two digits, four-digit year); the parser
+    checks the calendar."""
     t = F.trim(c)
-    iso = F.concat_ws("-", F.regexp_extract(t, _DATE_PATTERN, 3),
-                      F.lpad(F.regexp_extract(t, _DATE_PATTERN, 1), 2, "0"),
-                      F.lpad(F.regexp_extract(t, _DATE_PATTERN, 2), 2, "0"))
-    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(t, "M/d/yyyy"))
 
 
 def type_payments(raw: DataFrame) -> DataFrame:
@@ -101,7 +100,9 @@ def dedup_payments(typed: DataFrame, tie_breakers: list[str] | None = None) -> D
     """
     if tie_breakers is None:
         tie_breakers = version_tie_breakers()
-    tie = [F.col(c).asc_nulls_first() for c in tie_breakers]
+    # One struct key compares the fields in order, nulls first, like one key per field.
+    tie = ([F.expr("struct(" + ", ".join(f"`{c}`" for c in tie_breakers) + ")").asc_nulls_first()]
+           if tie_breakers else [])
     w = Window.partitionBy("record_id")
     ordered = w.orderBy(*latest_version_order(), *tie)
     return (typed.where(F.col("record_id").isNotNull())

@@ -90,7 +90,9 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHE
 def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read raw records already stored as text Parquet, in declared column order."""
     df = spark.read.parquet(path)
-    return df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+    if df.schema.simpleString() == RAW_SCHEMA.simpleString():
+        return df
+    return df.selectExpr(*[f"CAST(`{c}` AS STRING) AS `{c}`" for c in RAW_COLUMNS])
 
 
 def land_raw_payments(raw: DataFrame, target: str) -> int:

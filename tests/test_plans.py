@@ -27,7 +27,7 @@ def test_lorenz_has_no_single_partition_window_over_recipients(spark, folder):
     df = q.spend_concentration(spark, folder)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     # The only unpartitioned windows run over the per-range summary (one row per range).
-    assert "_range" in plan
+    assert "_range" in plan and "percentile" not in plan
 
 
 def test_unpivot_is_one_scan(spark, folder):
