@@ -38,7 +38,7 @@ def _run_dir(spark: SparkSession, pipeline: str) -> str:
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     """First pipeline: cleaned payments, five keyed dimensions, the payment fact and a
     checksum of rows and money at the raw, cleaned and fact stages."""
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     run_dir = _run_dir(spark, "star")
     cleaned = stages.clean_payments_v1(stages.stage_payments_v1(w.raw), w.full_reference,
                                        w.category_lookup, w.specialty_lookup)
@@ -57,7 +57,7 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Second pipeline: staged relation, six dimensions, product-grain fact; returns the
     29 declared checks with their failing-row counts."""
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     run_dir = _run_dir(spark, "marts")
     published = {}
     for name, df in w.marts().items():
@@ -88,7 +88,7 @@ def refresh_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the eight dashboard extracts together. The fact and recipient dimension
     they share are written once first, so each extract reads them instead of
     recomputing the cleaning chain."""
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     run_dir = _run_dir(spark, "extracts")
     w.payment_fact.write.parquet(f"{run_dir}/_fact")
     w.dim_recipient.write.parquet(f"{run_dir}/_dim_recipient")

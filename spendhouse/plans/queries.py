@@ -83,7 +83,7 @@ def build_dim_company(spark: SparkSession, folder: str) -> DataFrame:
 def assign_recipient_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys over two loads: program year 2023 first, then all payments. The key table is
     written after each load and only new members are appended."""
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     first = dimensions.build_dim_recipient(w.cleaned.where(F.col("program_year") == 2023),
                                            w.full_reference, w.specialty_lookup)
     table = new_version_dir(spark, "recipient_keys")
@@ -101,22 +101,22 @@ def assign_recipient_keys(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------------- extracts
 
 def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.spend_concentration(w.payment_fact, w.dim_recipient)
 
 
 def product_spend_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.product_spend_by_month(w.payment_fact, w.calendar_v1, w.dim_recipient)
 
 
 def risk_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.risk_matrix(w.payment_fact, w.dim_recipient, w.full_reference)
 
 
 def remote_device_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.remote_device_clusters(w.payment_fact, w.dim_recipient,
                                             w.table("demand_forecast"))
 
@@ -126,27 +126,27 @@ def active_demand_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tiered_spend_sample(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.tiered_spend_sample(w.payment_fact, w.calendar_v1, w.cleaned)
 
 
 def allocation_risk_sample(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.allocation_risk_sample(w.payment_fact, w.dim_recipient)
 
 
 def hub_assignment_sample(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.hub_assignment_sample(w.slot1_categories, w.dim_recipient)
 
 
 def zscore_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return analytics.zscore_alerts(w.payment_fact, w.dim_recipient)
 
 
 def rank_payers(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     names = w.cleaned.select("record_id", "payer_name")
     rows = w.payment_fact.join(names, "record_id").where(F.col("payer_name").isNotNull())
     rows = entities.apply_on_distinct(rows, ["payer_name"], "company",
@@ -163,7 +163,7 @@ def profile_payments(spark: SparkSession, folder: str) -> DataFrame:
 def build_payment_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the keyed payment fact with its five dimensions, and return the fact with
     natural keys as written."""
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     fact = _write_and_read(w.payment_fact, "payment_fact_natural")
     dims = star_dimensions(w, fact)
     keyed = facts.key_payment_fact(fact, dims["dim_date"], dims["dim_recipient"],
@@ -207,13 +207,13 @@ def star_dimensions(w: Warehouse, fact: DataFrame) -> dict[str, DataFrame]:
 # ------------------------------------------------------------------------- quality
 
 def reconcile_stages(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return quality.reconcile_stages([("raw", w.typed), ("cleaned", w.cleaned),
                                      ("fact", w.payment_fact)])
 
 
 def missing_from_fact(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     return quality.missing_from_fact(w.cleaned, w.payment_fact)
 
 
@@ -222,8 +222,8 @@ def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
-    fact, staged = w.product_fact, w.staged
+    w = Warehouse(spark, folder, share=True)
+    fact, staged = w.product_fact, w.staged_v2
     physicians = staged.where(F.col("recipient_type") == "Covered Recipient Physician")
     hospitals = staged.where(F.col("recipient_type") == "Covered Recipient Teaching Hospital")
     natures = dimensions.build_dim_nature(staged)
@@ -240,7 +240,7 @@ def fact_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.mart_checks(Warehouse(spark, folder).marts())
+    return quality.mart_checks(Warehouse(spark, folder, share=True).marts())
 
 
 def preview_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +390,7 @@ def geocode_recipient_locations(spark: SparkSession, folder: str) -> DataFrame:
 def add_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Write a new version of the recipient dimension with coordinates looked up by ZIP;
     the fact is not touched."""
-    w = Warehouse(spark, folder)
+    w = Warehouse(spark, folder, share=True)
     dim = w.dim_recipient.drop("lat", "lng")
     ref = w.full_reference.select(F.col("zip_code").alias("zip"), "lat", "lng")
     return _write_and_read(dim.join(ref, "zip", "left"), "dim_recipient_with_coordinates").select(

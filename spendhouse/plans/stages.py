@@ -110,7 +110,11 @@ def staged_v2(raw: DataFrame, payer_pattern: str = r"^[0-9]+$") -> DataFrame:
 
 def stage_payments_v2(raw: DataFrame, payer_pattern: str = r"^[0-9]+$") -> DataFrame:
     """The second pipeline's 63-column staged relation that every mart reads."""
-    s = staged_v2(raw, payer_pattern)
+    return shape_stage_v2(staged_v2(raw, payer_pattern))
+
+
+def shape_stage_v2(s: DataFrame) -> DataFrame:
+    """The 63-column layout of rows produced by :func:`staged_v2`."""
     name = lambda c: F.when(T.title_v2(F.trim(c)) != "", T.title_v2(F.trim(c)))
     cols = {
         "recipient_npi": F.col("covered_recipient_npi"),

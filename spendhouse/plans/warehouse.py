@@ -20,10 +20,39 @@ from spendhouse.sources.cities import load_city_seed
 from spendhouse.sources.tables import read_table
 
 
+# Columns of the cleaned payments that the payment-grain star and its extracts read.
+CORE_COLUMNS = [
+    "record_id", "program_year", "payment_date", "publication_date", "amount_usd",
+    "number_of_payments", "payment_nature", "payment_form", "recipient_type",
+    "recipient_profile_id", "teaching_hospital_ccn", "payer_name", "subsidiary_id",
+    "covered_recipient_profile_id", "covered_recipient_type", "covered_recipient_npi",
+    "teaching_hospital_name", "covered_recipient_first_name", "covered_recipient_last_name",
+    *[f"covered_recipient_specialty_{n}" for n in range(1, 7)],
+    "recipient_city", "recipient_state", "recipient_zip_code", "recipient_country",
+    "name_of_drug_or_biological_or_device_or_supply_1",
+    "product_category_or_therapeutic_area_1",
+    "indicate_drug_or_biological_or_device_or_supply_1",
+]
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str):
+    """Relations of one input folder. With ``share``, relations read by several branches
+    of one job (the cleaned payments, the staged rows, the full ZIP reference) are
+    written once below the shared folder and read back, so each is computed once and
+    the lineage of everything built on them starts at that table."""
+
+    def __init__(self, spark: SparkSession, folder: str, share: bool = False):
         self.spark = spark
         self.folder = folder
+        self.share = share
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.share:
+            return df
+        from spendhouse.session import new_version_dir
+        path = new_version_dir(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -48,8 +77,8 @@ class Warehouse:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        """Typed, one row per record_id, corrupt records removed."""
-        return clean_payments(self.raw)
+        """Typed, one row per record_id, corrupt records removed (core columns)."""
+        return self._shared(clean_payments(self.raw).select(*CORE_COLUMNS), "cleaned_payments")
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -58,7 +87,7 @@ class Warehouse:
 
     @cached_property
     def staged_v2(self) -> DataFrame:
-        return stages.staged_v2(self.raw)
+        return self._shared(stages.staged_v2(self.raw), "staged_payments_v2")
 
     # ------------------------------------------------------------------ geography
     @cached_property
@@ -76,7 +105,8 @@ class Warehouse:
     @cached_property
     def full_reference(self) -> DataFrame:
         """Seed codes, manual patches and learned codes."""
-        return geography.append_learned_zips(self.patched_reference, self.learned_zips)
+        return self._shared(geography.append_learned_zips(self.patched_reference, self.learned_zips),
+                            "zip_reference")
 
     @cached_property
     def city_lookup(self) -> DataFrame:
@@ -129,7 +159,7 @@ class Warehouse:
     # ------------------------------------------------------------------ second-style marts
     @cached_property
     def product_fact(self) -> DataFrame:
-        return facts.build_product_fact(self.staged)
+        return facts.build_product_fact(self.staged_v2)
 
     @cached_property
     def dim_physician(self) -> DataFrame:
@@ -157,7 +187,7 @@ class Warehouse:
 
     @cached_property
     def stage_v2(self) -> DataFrame:
-        return stages.stage_payments_v2(self.raw)
+        return stages.shape_stage_v2(self.staged_v2)
 
     def marts(self) -> dict[str, DataFrame]:
         return {"stg_general_payments": self.stage_v2, "dim_physician": self.dim_physician,

@@ -16,10 +16,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame, key=None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session's parallelism (a
+    file with one or two row groups) over all cores. Typing raw text is CPU-bound, so the
+    shuffle pays for itself; hashing on ``key`` (the trimmed record_id for payments)
+    gives the partitioning that de-duplication needs, so that job adds no second
+    shuffle. Inputs large enough to split into many tasks are returned unchanged."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key) if key is not None else df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table of ``folder`` (payments in declared raw column order)."""
     if name == "general_payments":
-        return read_raw_parquet(spark, table_path(folder, name))
+        from spendhouse.functions.text import blank_to_null
+        from pyspark.sql import functions as F
+        return spread_small_input(read_raw_parquet(spark, table_path(folder, name)),
+                                  blank_to_null(F.col("record_id")))
     return spark.read.parquet(table_path(folder, name))
 
 
