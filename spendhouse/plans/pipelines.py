@@ -19,13 +19,21 @@ from spendhouse.plans.warehouse import Warehouse
 from spendhouse.session import shared_dir
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet at ``path`` and return its row count, observed while writing
+    (no second pass over the data)."""
+    from pyspark.sql import Observation
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
 def _publish(spark: SparkSession, run_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Write each table below ``run_dir`` and return (table_name, row_count, path)."""
     rows = []
     for name, df in tables.items():
         path = f"{run_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        rows.append((name, write_counted(df, path), path))
     summary = spark.createDataFrame(rows, "table_name string, row_count long, path string")
     summary.write.mode("overwrite").parquet(f"{run_dir}/_current")
     return spark.read.parquet(f"{run_dir}/_current")

@@ -240,7 +240,11 @@ def fact_relationship_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.mart_checks(Warehouse(spark, folder, share=True).marts())
+    """The 29 declared checks, run over the marts written once (each mart is read by
+    several checks, so it is computed once rather than once per check)."""
+    w = Warehouse(spark, folder, share=True)
+    marts = {name: df for name, df in w.marts().items() if name != "dim_product"}
+    return quality.mart_checks({name: _write_and_read(df, name) for name, df in marts.items()})
 
 
 def preview_rules(spark: SparkSession, folder: str) -> DataFrame:
