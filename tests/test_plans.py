@@ -31,8 +31,12 @@ def test_lorenz_has_no_single_partition_window_over_recipients(spark, folder):
 
 
 def test_unpivot_is_one_scan(spark, folder):
+    from spendhouse.sources.tables import read_table
     plan = plan_of(q.unpivot_product_slots(spark, folder))
-    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    reading = plan_of(read_table(spark, folder, "general_payments"))
+    # One scan, and no shuffle beyond what reading the input already does.
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") == reading.count("Exchange")
 
 
 def test_scans_prune_columns(spark, folder):
