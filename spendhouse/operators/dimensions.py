@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendhouse.functions.text import (blank_to_null, clean_person_name, collapse_spaces,
-                                       merge_specialties_v1, merge_specialties_v2,
-                                       primary_specialty_v1, primary_specialty_v2, title_v2)
+from spendhouse.functions.text import (clean_person_name, merge_specialties_v1,
+                                       merge_specialties_v2, primary_specialty_v1,
+                                       primary_specialty_v2, title_v2)
 from spendhouse.operators.geography import city_lookup, geocode
 from spendhouse.operators.mappings import apply_synonyms
 from spendhouse.operators.staging import recipient_id
@@ -173,12 +173,3 @@ def build_dim_company(staged: DataFrame, resolve_parent, extract_subsidiary) ->
     return (cleaned.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
             .select("subsidiary_id", "subsidiary_name", "payer_name", "subsidiary_state",
                     "subsidiary_country"))
-
-
-def company_tidy(c):
-    """Second-style fallback for maker names: collapse white space, then title case."""
-    return title_v2(collapse_spaces(c))
-
-
-def blank_null(c):
-    return blank_to_null(c)

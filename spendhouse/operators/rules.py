@@ -10,7 +10,7 @@ few hundred branches runs once per distinct name rather than once per payment.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame

@@ -13,11 +13,11 @@ from spendhouse.functions import text as T
 from spendhouse.operators import (analytics, dimensions, entities, facts, geography, keys,
                                   locations, mappings, quality)
 from spendhouse.operators import products
-from spendhouse.operators.staging import (TYPED_COLUMNS, recipient_id, repair_dates)
+from spendhouse.operators.staging import TYPED_COLUMNS, repair_dates
 from spendhouse.plans import stages
 from spendhouse.plans.warehouse import Warehouse
 from spendhouse.session import new_version_dir, shared_dir
-from spendhouse.sources.raw import PRODUCT_SLOTS, RAW_COLUMNS, land_raw_payments as _land
+from spendhouse.sources.raw import PRODUCT_SLOTS, land_raw_payments as _land
 
 SPECIALTY_SLOTS = [f"covered_recipient_specialty_{n}" for n in range(1, 7)]
 NAME_PARTS = ["covered_recipient_first_name", "covered_recipient_middle_name",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendhouse.functions import text as T
 from spendhouse.operators import entities, locations
-from spendhouse.operators.dimensions import specialty_v1, specialties_v2
+from spendhouse.operators.dimensions import specialties_v2
 from spendhouse.operators.geography import backfill_population, standardize_by_zip
 from spendhouse.operators.mappings import apply_synonyms
 from spendhouse.operators.products import SLOT_CATEGORY, SLOT_NAME, SLOT_NDC, SLOT_TYPE

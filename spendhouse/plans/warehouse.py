@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from spendhouse.functions.text import title_v1
 from spendhouse.operators import calendar, dimensions, entities, facts, geography, mappings
-from spendhouse.operators.staging import (clean_payments, dedup_payments, purge_corrupt,
-                                          staged_payments, type_payments)
+from spendhouse.operators.staging import (clean_payments, dedup_payments, staged_payments,
+                                          type_payments)
 from spendhouse.plans import stages
 from spendhouse.sources.cities import load_city_seed
 from spendhouse.sources.tables import read_table

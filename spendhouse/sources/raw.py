@@ -98,14 +98,8 @@ def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
 def land_raw_payments(raw: DataFrame, target: str) -> int:
     """Write raw records unchanged as the raw table at ``target`` (replacing any earlier
     copy) and return the number of rows loaded, counted while writing."""
-    counted = raw.select(*[F.col(c) for c in RAW_COLUMNS])
-    observation = _Observation("land_raw_payments")
-    counted = counted.observe(observation.obs, F.count(F.lit(1)).alias("loaded_rows"))
+    from pyspark.sql import Observation
+    seen = Observation("land_raw_payments")
+    counted = raw.select(*RAW_COLUMNS).observe(seen, F.count(F.lit(1)).alias("loaded_rows"))
     counted.write.mode("overwrite").parquet(target)
-    return int(observation.obs.get["loaded_rows"])
-
-
-class _Observation:
-    def __init__(self, name: str):
-        from pyspark.sql import Observation
-        self.obs = Observation(name)
+    return int(seen.get["loaded_rows"])
