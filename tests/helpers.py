@@ -10,7 +10,8 @@ def query(name):
 
 
 def raw_rows(spark, rows):
-    """Raw payment records from dicts of the fields a test sets; every other field is null."""
+    """Raw payment records from dicts of the fields a test sets; every other field is null.
+    All names, places, amounts and identifiers in the tests are made up for the tests."""
     data = [tuple(r.get(c) for c in RAW_COLUMNS) for r in rows]
     schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
     return spark.createDataFrame(data, schema)
