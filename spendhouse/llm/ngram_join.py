@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendhouse.llm import bloom
 from spendhouse.llm.components import components
 from spendhouse.llm.tables import per_text, stored
 
@@ -125,24 +126,25 @@ def _node(text: str) -> Column:
 
 def _candidates(signatures: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a < b, of nodes worth comparing; signatures: (node, bands)."""
-    members = signatures.select("node", F.posexplode("bands").alias("band", "key"))
+    members = signatures.select("node", F.posexplode("bands").alias("band", "key")).select(
+        "node", "band", F.xxhash64("band", "key").alias("key"))
     found = []
     for length in range(1, LONGEST_KEY + 1):
         if length > 1:
-            joined = signatures.join(members.select("node", "band"), "node")
             run = [F.element_at("bands", ((F.col("band") + i) % F.size("bands") + 1).cast("int"))
                    for i in range(length)]
-            members = joined.select("node", "band", F.xxhash64(*run).alias("key"))
-        buckets = members.groupBy("band", "key").agg(F.count("*").alias("size"), F.min("node").alias("centre"))
-        full = members.join(buckets.where("size > 1"), ["band", "key"])
-        large = F.col("size") > ALL_PAIRS_UP_TO
-        small = full.where(~large).groupBy("band", "key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        found.append(small.select(F.posexplode("nodes").alias("at", "a"), "nodes").select(
+            members = signatures.join(members, "node").select("node", "band", F.xxhash64("band", *run).alias("key"))
+        shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+        full = stored(members.join(shared, "key"), "shared_buckets")
+        small, large = full.where(F.col("size") <= ALL_PAIRS_UP_TO), full.where(F.col("size") > ALL_PAIRS_UP_TO)
+        lists = small.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        found.append(lists.select(F.posexplode("nodes").alias("at", "a"), "nodes").select(
             "a", F.explode(F.expr("slice(nodes, at + 2, size(nodes))")).alias("b")))
-        found.append(full.where(large).where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")))
-        members = stored(full.where(large).select("node", "band"), "large_buckets")
-        if members.isEmpty():
+        if large.isEmpty():
             break
+        centres = large.groupBy("key").agg(F.min("node").alias("a"))
+        found.append(large.join(centres, "key").where("node <> a").select("a", F.col("node").alias("b")))
+        members = large.select("node", "band")
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
@@ -155,10 +157,11 @@ def linked_pairs(docs: DataFrame, text: str = "text", threshold: float = THRESHO
     if signatures is None:
         signatures = text_signatures(docs, text)
     pairs = stored(_candidates(signatures), "candidate_pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = stored(
-        docs.select(_node(text).alias("node"), F.col(text).alias("text")).join(wanted, "node", "left_semi")
-        .groupBy("node").agg(F.first("text").alias("text")), "candidate_texts")
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "candidate_nodes")
+    # The filter only spares most other texts the shuffle; the join decides.
+    likely = bloom.build(wanted.select(F.col("node").alias("key")), wanted.count(), 0.01)
+    texts = docs.select(_node(text).alias("node"), F.col(text).alias("text")).where(bloom.might_hold(F.col("node"), likely))
+    texts = stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate_texts")
     both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
     return both.select("a", "b", _similarity("text_a", "text_b").alias("similarity")).where(

@@ -10,7 +10,7 @@ answers for this corpus are exact, and no URL is joined with the list.
 
 The filters' size depends on the list, not on the corpus: the first filter is made sparse
 enough that the mistakes of later levels are about as many as the listed keys. A list whose
-filters would exceed :data:`MAX_FILTER_BITS` is joined on the keys instead.
+filters would exceed ``bloom.MAX_FILTER_BITS`` is joined on the keys instead.
 
 A URL that is null or has no ``://`` has an empty host and path and fits no rule. Repeated
 rows are judged alike.
@@ -18,55 +18,14 @@ rows are judged alike.
 
 from __future__ import annotations
 
-import json
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendhouse.llm import bloom
 from spendhouse.llm.tables import stored
 
-#: 4 MB of filter words go to every task at most.
-MAX_FILTER_BITS = 1 << 25
-
-
-@dataclass(frozen=True)
-class Level:
-    """One Bloom filter: 64-bit words, hash functions, and the seed they start from."""
-    words: tuple[int, ...]
-    hashes: int
-    seed: int
-
-
-def _positions(key: Column, hashes: int, bits: int, seed: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(seed * 64 + i)), F.lit(bits)) for i in range(hashes)]
-
-
-def _build(keys: DataFrame, count: int, error: float, seed: int) -> Level:
-    """A filter over ``keys`` (key), put together from 64-bit words by the tasks."""
-    bits = max(64, math.ceil(count * math.log2(1 / error) / math.log(2)))
-    n_words = math.ceil(bits / 64)
-    hashes = max(1, round(math.log2(1 / error)))
-    ones = keys.select(F.explode(F.array(*_positions(F.col("key"), hashes, n_words * 64, seed))).alias("bit"))
-    rows = ones.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("value")).collect()
-    words = [0] * n_words
-    for row in rows:
-        words[row["word"]] = row["value"]
-    return Level(tuple(words), hashes, seed)
-
-
-def _might_hold(key: Column, level: Level) -> Column:
-    words = F.from_json(F.lit(json.dumps(level.words)), "array<bigint>")
-    found = F.lit(True)
-    for bit in _positions(key, level.hashes, len(level.words) * 64, level.seed):
-        word = F.element_at(words, (F.floor(bit / 64) + 1).cast("int"))
-        found = found & (F.getbit(word, (bit % 64).cast("int")) == 1)
-    return found
-
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level] | None:
+def build_cascade(listed: DataFrame, universe: DataFrame) -> list[bloom.Filter] | None:
     """Filters that tell the ``listed`` keys among all keys of ``universe`` (both: key).
 
     Returns None if the first filter would exceed the size limit."""
@@ -75,23 +34,23 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level] | None:
     if not n_listed:
         return []
     error = min(0.5, n_listed / max(n_all, 1))
-    if n_listed * math.log2(1 / error) / math.log(2) > MAX_FILTER_BITS:
+    if bloom.bits_for(n_listed, error) > bloom.MAX_FILTER_BITS:
         return None
-    levels = [_build(listed, n_listed, error, 0)]
+    levels = [bloom.build(listed, n_listed, error, 0)]
     inside = listed
-    outside = stored(universe.where(_might_hold(F.col("key"), levels[0])).select("key").distinct()
+    outside = stored(universe.where(bloom.might_hold(F.col("key"), levels[0])).select("key").distinct()
                      .join(listed, "key", "left_anti"), "filter_mistakes")
     while n_wrong := outside.count():
-        levels.append(_build(outside, n_wrong, 0.5, len(levels)))
-        inside, outside = outside, stored(inside.where(_might_hold(F.col("key"), levels[-1])), "filter_mistakes")
+        levels.append(bloom.build(outside, n_wrong, 0.5, len(levels)))
+        inside, outside = outside, stored(inside.where(bloom.might_hold(F.col("key"), levels[-1])), "filter_mistakes")
     return levels
 
 
-def is_listed(key: Column, levels: list[Level]) -> Column:
+def is_listed(key: Column, levels: list[bloom.Filter]) -> Column:
     """Whether a key of the universe is listed: decided by the first level that rejects it."""
     answer = F.lit(len(levels) % 2 == 1)
     for number in range(len(levels) - 1, -1, -1):
-        answer = F.when(~_might_hold(key, levels[number]), F.lit(number % 2 == 1)).otherwise(answer)
+        answer = F.when(~bloom.might_hold(key, levels[number]), F.lit(number % 2 == 1)).otherwise(answer)
     return answer
 
 

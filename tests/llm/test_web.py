@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spendhouse.llm import fixity, url_cascade
+from spendhouse.llm import bloom, fixity, url_cascade
 
 RULES = [("com", "/", "allow"), ("bad.com", "/en/", "block"), ("www.bad.com", "/en/", "allow"), ("net", "/es/", "block")]
 URLS = [None, "", "nothing", "http://BAD.com/en/x?y", "https://www.bad.com/en/", "http://a.www.bad.com/en/a#b", "http://notbad.com/en/",
@@ -23,9 +23,9 @@ def expected(url):
     return host, path, best[2], best[3]
 
 
-@pytest.mark.parametrize("limit", [url_cascade.MAX_FILTER_BITS, 1])
+@pytest.mark.parametrize("limit", [bloom.MAX_FILTER_BITS, 1])
 def test_verdicts_by_filters_and_by_join(spark, monkeypatch, limit):
-    monkeypatch.setattr(url_cascade, "MAX_FILTER_BITS", limit)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BITS", limit)
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(URLS * 2)], "page_id bigint, url string, rule string")
     rules = spark.createDataFrame(RULES, "host string, path string, action string")
     got = url_cascade.judge_urls(pages, rules).orderBy("page_id").collect()
