@@ -106,7 +106,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
                     open_ranges.withColumnRenamed("range", "above"), ["file", "above"], "left_semi").drop("above")
             sides.append(nodes)
         joined = sides[0].join(sides[1].withColumnRenamed("hash", "other"), ["file", "range"], "full_outer")
-        return joined.where(~F.col("hash").eqNullSafe(F.col("other"))).select("file", "range")
+        return stored(joined.where(~F.col("hash").eqNullSafe(F.col("other"))).select("file", "range"), "open_ranges")
 
     open_ranges = None
     for level in range(LEVELS, -1, -1):
