@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens a Python process remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 #: Texts whose new pre-tokens go through the model together.
 TEXTS_AT_ONCE = 100
 
