@@ -1,14 +1,9 @@
 """Proposed city corrections for payment records (a dry run: nothing is overwritten).
 
-Four kinds of rule, tried in order, first match wins; null when none matches:
-
-1. known typos, some scoped to a state (a short curated list below);
-2. a street address or ZIP typed into the city field (text starting with a digit or a
-   comma): the city of the record's ZIP in the ZIP reference, when there is one;
-3. a digit zero typed for the letter O at the start of a name;
-4. a final abbreviation (Hts, Hgts, Hls, Spgs, Sprgs, Twp, Ft, St, Mt, Ste) expanded.
-
-Cities are compared after first-style title case, as the cleaned table stores them.
+A record's city is compared with the city that the ZIP reference gives for its ZIP. That
+city is proposed where the field holds an address or a number instead of a name, or where
+the spelling is close but not the same. Other names only have a final abbreviation such as
+Hts or Ft spelled out. A correct city gets no proposal.
 """
 
 from __future__ import annotations
@@ -16,65 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendhouse.functions.text import title_v1
-
-# Known misspellings: (state or None for any state, spellings, correct city).
-KNOWN_CITY_TYPOS = [
-    (None, ["C0ral Gables"], "Coral Gables"),
-    (None, ["Fpo Ap"], "Fpo"),
-    ("AR", ["Ft. Smith"], "Fort Smith"),
-    ("AR", ["Mc Gehee"], "McGehee"),
-    ("AR", ["Rodgers"], "Rogers"),
-    ("AR", ["Hot Springs National", "Hot Springs National Park"], "Hot Springs"),
-    ("AS", ["Pagopago"], "Pago Pago"),
-    ("AZ", ["Blvd Phoenix"], "Phoenix"),
-    (None, ["Anchoage"], "Anchorage"),
-    (None, ["Juneu"], "Juneau"),
-    (None, ["Alex City"], "Alexander City"),
-    (None, ["Gadseden"], "Gadsden"),
-    (None, ["Mountain Brk"], "Mountain Brook"),
-    (None, ["Flinkt"], "Flint"),
-    (None, ["Fleming Isle"], "Fleming Island"),
-    (None, ["Flushinh"], "Flushing"),
-    (None, ["Owens X Rds"], "Owens Cross Roads"),
-    ("AZ", ["Pheonix", "Phoeniz", "Phoennix", "Phoenxi", "Ophoenix"], "Phoenix"),
-    ("AZ", ["Tucson, Az", "Tucon", "Tucsan", "Tucso", "Tuson"], "Tucson"),
-    ("CA", ["Las Angeles", "Los Angales", "Los Angelas", "Los Angels", "Losangeles"], "Los Angeles"),
-    ("CA", ["Berkley"], "Berkeley"),
-    ("CA", ["Bakerfield", "Bakersfiled"], "Bakersfield"),
-    ("TX", ["Flower Mount", "Flowermound"], "Flower Mound"),
-    ("WI", ["Milwauikee", "Milwaukeew", "Milwuakee"], "Milwaukee"),
-]
+from spendhouse.functions.text import expand_city_suffix, title_v1
 
-# Final abbreviations and their expansions.
-CITY_SUFFIXES = [(" Hts", " Heights"), (" Hts.", " Heights"), (" Hgts", " Heights"),
-                 (" Hls", " Hills"), (" Spgs", " Springs"), (" Sprgs", " Springs"),
-                 (" Twp", " Township"), (" Ft", " Fort"), (" St", " Saint"), (" St.", " Saint"),
-                 (" Mt", " Mount"), (" Ste", " Sainte")]
+#: One wrong, missing or extra letter is allowed for so many letters of a name.
+LETTERS_PER_TYPO = 4
 
 
-def propose_city(rows: DataFrame, zip_reference: DataFrame | None = None) -> DataFrame:
+def propose_city(rows: DataFrame, zip_reference: DataFrame) -> DataFrame:
     """``rows`` has record_id, recipient_city, recipient_state and recipient_zip; adds
-    ``proposed_city`` (null when no rule matches)."""
-    city = title_v1(F.col("recipient_city"))
-    state = F.upper(F.trim("recipient_state"))
-    chain = None
-    for scope, spellings, correct in KNOWN_CITY_TYPOS:
-        cond = city.isin(spellings)
-        if scope:
-            cond = cond & (state == scope)
-        chain = F.when(cond, F.lit(correct)) if chain is None else chain.when(cond, F.lit(correct))
+    ``proposed_city`` (null when the city needs no correction)."""
+    reference = zip_reference.select(F.col("zip_code").alias("_zip"), title_v1(F.col("city")).alias("_right"))
+    joined = rows.join(reference, F.substring(F.trim("recipient_zip"), 1, 5) == F.col("_zip"), "left")
+    city = expand_city_suffix(title_v1(F.col("recipient_city")))
+    typos = F.levenshtein(F.lower(city), F.lower("_right"))
+    close = typos <= F.greatest(F.lit(1), F.floor(F.length("_right") / LETTERS_PER_TYPO))
     misplaced = city.rlike(r"^[0-9,]")
-    if zip_reference is not None:
-        ref = zip_reference.select(F.col("zip_code").alias("_cz_zip"), F.col("city").alias("_cz_city"))
-        rows = rows.join(ref, F.substring(F.trim("recipient_zip"), 1, 5) == F.col("_cz_zip"), "left")
-        chain = chain.when(misplaced & F.col("_cz_city").isNotNull(), title_v1(F.col("_cz_city")))
-    chain = chain.when(city.rlike(r"^, *[A-Za-z]"), F.regexp_replace(city, r"^, *", ""))
-    chain = chain.when(city.rlike(r"^0[a-z]"), F.concat(F.lit("O"), F.substring(city, 2, 1 << 30)))
-    for short, full in CITY_SUFFIXES:
-        chain = chain.when(city.endswith(short),
-                           F.concat(F.expr(f"substring(title_v1_city, 1, length(title_v1_city) - {len(short)})"),
-                                    F.lit(full)))
-    out = rows.withColumn("title_v1_city", city).withColumn("proposed_city", chain)
-    return out.select("record_id", "recipient_city", "recipient_state", "recipient_zip",
-                      "proposed_city")
+    proposal = F.when((misplaced | close) & F.col("_right").isNotNull(), F.col("_right")).otherwise(city)
+    return joined.select("record_id", "recipient_city", "recipient_state", "recipient_zip",
+                         F.when(proposal != title_v1(F.col("recipient_city")), proposal).alias("proposed_city"))

@@ -1,6 +1,6 @@
-"""Rule-based repair of recipient locations: misrouted province fields and military
-post addresses recorded as foreign. Both read the raw location fields only, so no
-rule sees another rule's output."""
+"""Repair of recipient locations: states and ZIPs entered as province and postal code, and
+military post recorded under the country where it is stationed. Both read the raw location
+fields only, so neither sees the other's output."""
 
 from __future__ import annotations
 
@@ -9,29 +9,36 @@ from pyspark.sql import functions as F
 
 US_COUNTRIES = ["United States", "United States Minor Outlying Islands"]
 
-# City -> state for US rows whose state was routed into the province field.
-PROVINCE_CITY_STATES = [
-    (["San Juan"], "PR"), (["CHICAGO"], "IL"), (["BLACKFOOT"], "ID"), (["MEMPHIS"], "TN"),
-    (["DEDEDO"], "GU"), (["BROOKLYN"], "NY"), (["ENCINITAS", "SAN MATEO"], "CA"),
-    (["WEST PALM BEACH", "JACKSONVILLE", "FORT LAUDERDALE"], "FL"),
-    (["SUGARLAND", "SPRING", "TE", "FORT WORTH", "MCALLEN"], "TX"),
-]
-# Province values that are state codes (taken as the state).
-PROVINCE_STATE_CODES = ["CA", "DE", "FL", "GA", "KY", "LA", "MA", "MD", "NY", "OK", "PA", "PR",
-                        "TN", "TX", "WA"]
-# Province values whose postal code is the record's ZIP.
-PROVINCE_ZIP_VALUES = ["CA", "DE", "FL", "GA", "KY", "LA", "MA", "MD", "NY", "OK", "PA", "PR",
-                       "TE", "TN", "TX", "WA", "GUAM", "PUERTO RICO", "FORT BEND", "TEXAS",
-                       "FLORIDA", "TENNESSEE", "ILLINOIS", "SAN MATEO", "USA", "FLORIDA FL",
-                       "SAN DIEGO", "HIDALGO COUNTY", "IDAHO"]
+# Postal codes and names of the states and territories.
+STATES = {
+    "AL": "Alabama", "AK": "Alaska", "AS": "American Samoa", "AZ": "Arizona", "AR": "Arkansas", "CA": "California",
+    "CO": "Colorado", "CT": "Connecticut", "DE": "Delaware", "DC": "District of Columbia", "FL": "Florida",
+    "GA": "Georgia", "GU": "Guam", "HI": "Hawaii", "ID": "Idaho", "IL": "Illinois", "IN": "Indiana", "IA": "Iowa",
+    "KS": "Kansas", "KY": "Kentucky", "LA": "Louisiana", "ME": "Maine", "MD": "Maryland", "MA": "Massachusetts",
+    "MI": "Michigan", "MN": "Minnesota", "MS": "Mississippi", "MO": "Missouri", "MT": "Montana", "NE": "Nebraska",
+    "NV": "Nevada", "NH": "New Hampshire", "NJ": "New Jersey", "NM": "New Mexico", "NY": "New York",
+    "NC": "North Carolina", "ND": "North Dakota", "MP": "Northern Mariana Islands", "OH": "Ohio", "OK": "Oklahoma",
+    "OR": "Oregon", "PA": "Pennsylvania", "PR": "Puerto Rico", "RI": "Rhode Island", "SC": "South Carolina",
+    "SD": "South Dakota", "TN": "Tennessee", "TX": "Texas", "UT": "Utah", "VT": "Vermont", "VA": "Virginia",
+    "VI": "Virgin Islands", "WA": "Washington", "WV": "West Virginia", "WI": "Wisconsin", "WY": "Wyoming",
+}
+MILITARY_STATES = ["AA", "AE", "AP"]
 
+ZIP_SHAPE = r"^\s*\d{5}(-?\d{4})?\s*$"
+# Words in the names of military post offices and bases.
+POST_OFFICE = r"(?i)\b(APO|FPO|DPO)\b"
+BASE_NAME = r"(?i)\b(AB|AFB|AIR BASE|AIR FORCE|AIR STATION|ARMY|BARRACKS|CAMP|FLEET|FORT|NAS|NAVAL|NAVY|NSA)\b"
+NAVY_NAME = r"(?i)\b(FLEET|NAS|NAVAL|NAVY|NSA)\b"
 
-def _ci_in(c: Column, values: list[str]) -> Column:
-    return F.upper(F.trim(c)).isin([v.upper() for v in values])
 
+def state_code(c: Column) -> Column:
+    """Postal code of a state given by its code or name; null for anything else."""
+    known = {name.upper(): code for code, name in STATES.items()} | {code: code for code in [*STATES, *MILITARY_STATES]}
+    return F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[F.upper(F.trim(c))]
 
-def _ci_eq(c: Column, value: str) -> Column:
-    return F.upper(F.trim(c)) == value.upper()
+
+def _is(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
 
 
 def repair_misrouted_province(df: DataFrame, style: str = "v1", city="raw_city",
@@ -39,96 +46,49 @@ def repair_misrouted_province(df: DataFrame, style: str = "v1", city="raw_city",
                               province="raw_province", postal="raw_postal_code",
                               out_state="recipient_state", out_zip="recipient_zip",
                               out_province="recipient_province") -> DataFrame:
-    """US rows with a non-blank province: state from city rules or a state-code province;
-    ZIP from the postal code for known province values. The second style also clears the
-    province on those rows and cuts every ZIP to its five leading digits."""
-    applies = (F.trim(F.col(country)).isin(US_COUNTRIES)
-               & F.coalesce(F.trim(F.col(province)) != "", F.lit(False)))
-    state_rule = None
-    for cities, code in PROVINCE_CITY_STATES:
-        cond = _ci_in(F.col(city), cities)
-        state_rule = F.when(cond, F.lit(code)) if state_rule is None else state_rule.when(cond, F.lit(code))
-    state_rule = state_rule.when(_ci_in(F.col(province), PROVINCE_STATE_CODES),
-                                 F.upper(F.trim(F.col(province))))
-    zip_hit = applies & _ci_in(F.col(province), PROVINCE_ZIP_VALUES)
+    """US rows with a province: where the state isn't a valid one, a state's code or name in
+    the province takes its place; a postal code shaped like a ZIP becomes the ZIP. The second
+    style also clears the province on those rows and cuts every ZIP to five digits."""
+    applies = F.trim(F.col(country)).isin(US_COUNTRIES) & _is(F.trim(F.col(province)) != "")
+    from_province = applies & state_code(F.col(state)).isNull() & state_code(F.col(province)).isNotNull()
+    from_postal = applies & _is(F.col(postal).rlike(ZIP_SHAPE))
     if style == "v1":
         return df.withColumns({
-            out_state: F.when(applies, state_rule.otherwise(F.col(out_state))).otherwise(F.col(out_state)),
-            out_zip: F.when(zip_hit, F.col(postal)).otherwise(F.col(out_zip)),
+            out_state: F.when(from_province, state_code(F.col(province))).otherwise(F.col(out_state)),
+            out_zip: F.when(from_postal, F.trim(F.col(postal))).otherwise(F.col(out_zip)),
         })
-    five = lambda c: F.regexp_extract(F.trim(c), r"^\d{5}", 0)
-    zip_v2 = F.when(zip_hit, five(F.col(postal))).otherwise(five(F.col(zip_code)))
+    written = lambda c: F.when(F.trim(F.col(c)) != "", F.trim(F.col(c)))
+    five = F.regexp_extract(F.trim(F.when(from_postal, F.col(postal)).otherwise(F.col(zip_code))), r"^\d{5}", 0)
     return df.withColumns({
-        out_state: F.when(applies, state_rule.otherwise(F.when(F.trim(F.col(state)) != "", F.trim(F.col(state)))))
-                    .otherwise(F.when(F.trim(F.col(state)) != "", F.trim(F.col(state)))),
-        out_zip: F.when(zip_v2 != "", zip_v2),
-        out_province: F.when(applies, F.lit(None).cast("string"))
-                       .otherwise(F.when(F.trim(F.col(province)) != "", F.trim(F.col(province)))),
+        out_state: F.when(from_province, state_code(F.col(province))).otherwise(written(state)),
+        out_zip: F.when(five != "", five),
+        out_province: F.when(~_is(applies), written(province)),
     })
 
 
-def _rule_chain(rules: list[tuple[Column, Column]], otherwise: Column) -> Column:
-    chain = None
-    for cond, value in rules:
-        chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-    return chain.otherwise(otherwise)
-
-
 def repair_military_addresses(df: DataFrame, city="raw_city", state="raw_state",
                               zip_code="raw_zip_code", country="raw_country",
                               province="raw_province", postal="raw_postal_code",
                               out_city="recipient_city", out_state="recipient_state",
                               out_zip="recipient_zip", out_country="recipient_country") -> DataFrame:
-    """Rows with a non-US, non-null country: four independent rule lists (city, state,
-    ZIP, country), all reading raw values, correct military post addresses and a few
-    US addresses recorded under a foreign country. Comparisons ignore case."""
-    c, s, z, k, p, pc = (F.col(x) for x in (city, state, zip_code, country, province, postal))
-    eq = lambda col, v: F.lower(col) == v.lower()
-    isin = lambda col, vs: F.lower(col).isin([v.lower() for v in vs])
-    city_rules = [
-        (eq(c, "Camp Foster") & eq(k, "Japan") & eq(pc, "96362"), F.lit("Fpo")),
-        (eq(c, "Yokota Air Force Base") & eq(k, "Japan") & eq(pc, "96326"), F.lit("Apo")),
-        (eq(c, "Kadena Ab") & eq(k, "Japan") & eq(pc, "96367"), F.lit("Apo")),
-        (eq(c, "Seoul") & eq(k, "Korea (republic Of)") & eq(pc, "962055652"), F.lit("Apo")),
-    ]
-    state_rules = [
-        (eq(c, "APO") & eq(k, "United Arab Emirates") & eq(pc, "09603"), F.lit("AP")),
-        (eq(c, "APO") & eq(k, "Germany") & isin(pc, ["09094", "09165", "09096", "09180", "09244", "09126"]), F.lit("AE")),
-        (eq(p, "AE") & eq(k, "Italy") & eq(pc, "09636"), F.lit("AE")),
-        (isin(c, ["FPO", "Apo"]) & eq(k, "Japan") & isin(pc, ["96328", "96362", "96306"]), F.lit("AP")),
-        (eq(c, "APO") & eq(k, "Korea (democratic People's Republic Of)") & eq(pc, "962782060"), F.lit("AP")),
-        (eq(p, "RHODE ISLAND") & eq(k, "Afghanistan"), F.lit("RI")),
-        (eq(p, "Washington") & eq(k, "Aland Islands"), F.lit("WA")),
-        (eq(p, "Washington") & eq(k, "Austria"), F.lit("WA")),
-        (eq(p, "TEXAS") & eq(k, "Cook Islands"), F.lit("TX")),
-        (eq(c, "Camp Foster") & eq(k, "Japan") & eq(pc, "96362"), F.lit("AP")),
-        (eq(c, "Yokota Air Force Base") & eq(k, "Japan") & eq(pc, "96326"), F.lit("AP")),
-        (eq(c, "Kadena Ab") & eq(k, "Japan") & eq(pc, "96367"), F.lit("AP")),
-        (eq(c, "Seoul") & eq(k, "Korea (republic Of)") & eq(pc, "962055652"), F.lit("AP")),
-    ]
-    zip_rules = [
-        (isin(c, ["APO", "YOKOTA AIR FORCE BASE", "FPO"]), pc),
-        (eq(c, "SEOUL") & eq(p, "APO AP"), pc),
-        (eq(c, "CAMP FOSTER") & eq(p, "OK"), pc),
-        (eq(c, "KADENA AB") & eq(p, "OKINAWA"), pc),
-        (eq(c, "PROVIDENCE") & eq(p, "RHODE ISLAND"), pc),
-        (eq(c, "CONROE") & eq(p, "TEXAS"), pc),
-        (eq(c, "PA") & eq(s, "15905-4305") & eq(z, "United States"), F.lit("15905")),
-        (isin(c, ["VANCOUVER", "Seattle"]) & eq(p, "Washington"), pc),
-    ]
-    country_rules = [
-        (eq(p, "RHODE ISLAND") & eq(k, "Afghanistan"), F.lit("United States")),
-        (eq(p, "Washington") & eq(k, "Aland Islands"), F.lit("United States")),
-        (eq(p, "Washington") & eq(k, "Austria"), F.lit("United States")),
-        (eq(p, "TEXAS") & eq(k, "Cook Islands"), F.lit("United States")),
-        (isin(c, ["FPO", "APO", "KADENA AB", "YOKOTA AIR FORCE BASE", "CAMP FOSTER", "SEOUL"])
-         & isin(k, ["Germany", "Korea (republic Of)", "Korea (democratic People's Republic Of)",
-                    "Italy", "Japan", "United Arab Emirates"]), F.lit("United States")),
-    ]
-    applies = k.isNotNull() & ~F.lower(k).isin([x.lower() for x in US_COUNTRIES])
+    """Give military post under a foreign country its US address.
+
+    Its ZIPs begin with 090 to 098 (state AE), 962 to 966 (AP) or 340 (AA). Civil codes can
+    look the same, so a row must also name a post office, a base or a military state. The
+    city becomes the post office it names, else Fpo for the navy and Apo for the others."""
+    c, p = F.coalesce(F.col(city), F.lit("")), F.coalesce(F.col(province), F.lit(""))
+    five = lambda name: F.regexp_extract(F.when(F.col(name).rlike(ZIP_SHAPE), F.trim(F.col(name))).otherwise(""), r"^\d{5}", 0)
+    code = F.when(five(postal) != "", five(postal)).otherwise(five(zip_code))
+    region = F.when(code.rlike("^09[0-8]"), "AE").when(code.rlike("^96[2-6]"), "AP").when(code.rlike("^340"), "AA")
+    place = F.concat_ws(" ", c, p)
+    named = (place.rlike(POST_OFFICE) | c.rlike(BASE_NAME) | F.upper(F.trim(p)).isin(MILITARY_STATES)
+             | _is(F.upper(F.trim(F.col(state))).isin(MILITARY_STATES)))
+    applies = _is(F.col(country).isNotNull() & ~F.trim(F.col(country)).isin(US_COUNTRIES) & region.isNotNull() & named)
+    office = F.initcap(F.regexp_extract(place, POST_OFFICE, 1))
+    office = F.when(office != "", office).when(c.rlike(NAVY_NAME), "Fpo").otherwise("Apo")
     return df.withColumns({
-        out_city: F.when(applies, _rule_chain(city_rules, F.col(out_city))).otherwise(F.col(out_city)),
-        out_state: F.when(applies, _rule_chain(state_rules, F.col(out_state))).otherwise(F.col(out_state)),
-        out_zip: F.when(applies, _rule_chain(zip_rules, F.col(out_zip))).otherwise(F.col(out_zip)),
-        out_country: F.when(applies, _rule_chain(country_rules, F.col(out_country))).otherwise(F.col(out_country)),
+        out_city: F.when(applies, office).otherwise(F.col(out_city)),
+        out_state: F.when(applies, region).otherwise(F.col(out_state)),
+        out_zip: F.when(applies, code).otherwise(F.col(out_zip)),
+        out_country: F.when(applies, F.lit("United States")).otherwise(F.col(out_country)),
     })

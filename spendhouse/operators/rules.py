@@ -70,9 +70,10 @@ def rule_condition_sql(rule: Rule, name: str, city: str | None = None, state: st
     return " AND ".join(parts) if parts else "true"
 
 
-def rule_value_sql(rule: Rule, name: str) -> str:
+def rule_value_sql(rule: Rule, tidy_name: str) -> str:
+    """The rule's result; a rule that rewrites part of the name works on its tidied form."""
     if rule.replace:
-        return f"replace({quote(name)}, {sql_string(rule.replace[0])}, {sql_string(rule.replace[1])})"
+        return f"replace({tidy_name}, {sql_string(rule.replace[0])}, {sql_string(rule.replace[1])})"
     return sql_string(rule.result)
 
 
@@ -85,7 +86,7 @@ def rules_sql(rules: list[Rule], name: str, fallback: str, city: str | None = No
     for pos, rule in enumerate(rules, start=1):
         if rule.only and rule.only != style:
             continue
-        value = str(pos) if positions else rule_value_sql(rule, name)
+        value = str(pos) if positions else rule_value_sql(rule, fallback)
         branches.append(f"WHEN {rule_condition_sql(rule, name, city, state, case_sensitive)} THEN {value}")
     if not branches:
         return fallback

@@ -84,10 +84,9 @@ def latest_version_order() -> list[Column]:
             F.col("payment_date").desc_nulls_last()]
 
 
-def version_tie_breakers() -> list[str]:
-    """Raw fields, in declared order, that settle versions equal on the three keys, so
-    that the same version survives on every run."""
-    return [c for c in RAW_COLUMNS if c != "record_id"]
+#: Raw fields, in declared order, that settle versions equal on the three keys, so that
+#: every branch of a pipeline and every run keep the same version.
+VERSION_TIE_BREAKERS = [c for c in RAW_COLUMNS if c != "record_id"]
 
 
 def dedup_payments(typed: DataFrame, tie_breakers: list[str] | None = None) -> DataFrame:
@@ -95,11 +94,11 @@ def dedup_payments(typed: DataFrame, tie_breakers: list[str] | None = None) -> D
     with ``copies`` counting every input row of that id.
 
     One shuffle on record_id; the window keeps the top row per id. Versions equal on all
-    three keys are settled by ``tie_breakers`` (default: the raw fields in order); the
+    three keys are settled by ``tie_breakers`` (default: :data:`VERSION_TIE_BREAKERS`); the
     extra sort keys are only compared within one id.
     """
     if tie_breakers is None:
-        tie_breakers = version_tie_breakers()
+        tie_breakers = VERSION_TIE_BREAKERS
     # One struct key compares the fields in order, nulls first, like one key per field.
     tie = ([F.expr("struct(" + ", ".join(f"`{c}`" for c in tie_breakers) + ")").asc_nulls_first()]
            if tie_breakers else [])
@@ -139,10 +138,8 @@ def repair_dates(df: DataFrame, date_col: str = "payment_date", year_col: str =
     d = F.col(date_col)
     applies = F.coalesce((d < F.lit(floor).cast("date")) & F.col(year_col).isNotNull(),
                          F.lit(False))
-    moved = F.try_to_date(F.concat_ws("-", F.lpad(F.col(year_col).cast("string"), 4, "0"),
-                                      F.lpad(F.month(d).cast("string"), 2, "0"),
-                                      F.lpad(F.dayofmonth(d).cast("string"), 2, "0")),
-                          "yyyy-MM-dd")
+    zero = F.lit(0)
+    moved = F.try_make_timestamp_ntz(F.col(year_col).cast("int"), F.month(d), F.dayofmonth(d), zero, zero, zero).cast("date")
     out = df.withColumn(out_col, F.when(applies, moved).otherwise(d))
     if flag_col:
         out = out.withColumn(flag_col, applies)

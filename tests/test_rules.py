@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from spendhouse.operators import entities, locations
+from spendhouse.operators.city_rules import propose_city
 from spendhouse.plans import stages
 from tests.helpers import raw_rows
 
@@ -31,22 +32,52 @@ def test_subsidiary_names(spark):
     assert out == ["Foo Labs", "Baz", "Foo", "Foo Inc", "Acme Devices"]
 
 
-def test_province_and_military_rules(spark):
-    raw = raw_rows(spark, [
-        {"record_id": "1", "recipient_country": "United States", "recipient_city": "MEMPHIS",
-         "recipient_state": "XX", "recipient_province": "TX", "recipient_postal_code": "38103-1111",
-         "recipient_zip_code": "99999"},
-        {"record_id": "2", "recipient_country": "Japan", "recipient_city": "Kadena Ab",
-         "recipient_province": "OKINAWA", "recipient_postal_code": "96367"},
-    ])
-    v1 = locations.repair_military_addresses(
-        locations.repair_misrouted_province(stages.stage_payments_v1(raw), "v1"))
-    rows = {r.record_id: r for r in v1.collect()}
-    assert (rows["1"].recipient_state, rows["1"].recipient_zip) == ("TN", "38103-1111")
-    assert (rows["2"].recipient_city, rows["2"].recipient_state, rows["2"].recipient_zip,
-            rows["2"].recipient_country) == ("Apo", "AP", "96367", "United States")
-    v2 = {r.record_id: r for r in stages.staged_v2(raw.withColumn("program_year", F.lit("2024"))).collect()}
-    assert (v2["1"].v2_state, v2["1"].v2_zip, v2["1"].v2_province) == ("TN", "38103", None)
+def place(record_id, country, city, province=None, postal=None, state=None, zip_code=None):
+    return {"record_id": record_id, "recipient_country": country, "recipient_city": city, "recipient_province": province,
+            "recipient_postal_code": postal, "recipient_state": state, "recipient_zip_code": zip_code}
+
+
+def repaired(spark, rows):
+    out = locations.repair_military_addresses(
+        locations.repair_misrouted_province(stages.stage_payments_v1(raw_rows(spark, rows)), "v1"))
+    return {r.record_id: (r.recipient_city, r.recipient_state, r.recipient_zip, r.recipient_country) for r in out.collect()}
+
+
+def test_province_gives_state_and_zip(spark):
+    us = "United States"
+    rows = [place("1", us, "SPRINGFIELD", "MO", "65801-1111"), place("2", us, "AUSTIN", "Texas", "78701", "ZZ"),
+            place("3", us, "RENO", "CA", None, "NV", "89501"), place("4", us, "X", "ONTARIO", "VEN7 6AB")]
+    out = repaired(spark, rows)
+    assert [out[i][1] for i in "123"] == ["MO", "TX", "NV"]
+    assert [out[i][2] for i in "12"] == ["65801-1111", "78701"]
+    assert out["4"][1] is None
+    v2 = {r.record_id: r for r in stages.staged_v2(raw_rows(spark, rows).withColumn("program_year", F.lit("2024"))).collect()}
+    assert (v2["1"].v2_state, v2["1"].v2_zip, v2["1"].v2_province) == ("MO", "65801", None)
+
+
+def test_military_post_becomes_a_us_address(spark):
+    out = repaired(spark, [
+        place("1", "Japan", "Kadena Ab", "OKINAWA", "96367"), place("2", "Italy", "Naples Nsa", "CAMPANIA", "09622"),
+        place("3", "Germany", "FPO", "AE", "09094-0001"), place("4", "Korea, Republic of", "Camp Walker", "DAEGU", "96218"),
+        place("5", "Japan", "Apo", None, "963670001"), place("6", "Italy", "Cagliari", "SARDEGNA", "09121")])
+    us = "United States"
+    assert [out[i] for i in "12345"] == [("Apo", "AP", "96367", us), ("Fpo", "AE", "09622", us), ("Fpo", "AE", "09094", us),
+                                         ("Apo", "AP", "96218", us), ("Apo", "AP", "96367", us)]
+    assert (out["6"][0].title(), out["6"][3]) == ("Cagliari", "Italy")
+
+
+def test_city_proposals_come_from_the_zip(spark):
+    rows = spark.createDataFrame([("1", "AXWENLI", "XX", "11111-0001"), ("2", "AXWENLIN", "XX", "11111"), ("3", "12 MAIN ST", "XX", "11111"),
+                                  ("4", "LAKE HTS", "XX", None), ("5", "ELSEWHERE", "XX", "11111"), ("6", None, None, None)],
+                                 "record_id string, recipient_city string, recipient_state string, recipient_zip string")
+    zips = spark.createDataFrame([("11111", "Axwenlin")], "zip_code string, city string")
+    out = {r.record_id: r.proposed_city for r in propose_city(rows, zips).collect()}
+    assert out == {"1": "Axwenlin", "2": None, "3": "Axwenlin", "4": "Lake Heights", "5": None, "6": None}
+
+
+def test_upper_case_hospital_names_are_resolved(spark):
+    df = spark.createDataFrame([("ST ANNE HOSPITAL", "X", "ZZ")], "name string, city string, state string")
+    assert entities.resolve_hospital_systems(df, "name", "city", "state", "system").first().system == "Saint Anne Hospital"
 
 
 def test_impute_hospital_name_never_overwrites(spark):

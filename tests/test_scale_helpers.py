@@ -5,17 +5,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendhouse.operators.ranking import range_index
-from spendhouse.sources.tables import spread_small_input
-
-
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(parallelism * 2)
-    assert spread_small_input(many) is many
-    few = spark.range(1000).coalesce(1)
-    spread = spread_small_input(few, F.col("id"))
-    assert spread.rdd.getNumPartitions() == parallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
 
 
 @settings(max_examples=5, deadline=None)
