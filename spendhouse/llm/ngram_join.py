@@ -9,13 +9,12 @@ texts that agree on a whole band meet under that band's hash. Number and length
 bands are chosen for the wanted recall at the threshold. Every candidate pair is then
 verified on the full shingle sets, so no false pair survives.
 
-Identical texts count as one node throughout. A bucket of moderate size compares all its
-nodes. In a larger one, which only a large family of near copies fills, every node is
-compared with one centre and then meets the others again under a longer key that joins
-neighbouring bands: the closer two texts are, the longer they stay together, until their
-bucket is small enough to compare all. The number of pairs so grows with the number of
-rows, not with the square of a family's size, and families come out whole because their
-links overlap. Within such a family the link count of a text is a lower bound.
+Identical texts count as one node throughout. A bucket of moderate size pairs up its nodes.
+Larger buckets are filled by large families of near copies and mostly hold the same nodes in
+every band. Buckets that share nodes are merged into one family, which is cut into blocks of
+bounded size; every two blocks are compared once, in a task of their own. Tasks count links
+and say which texts hang together, so no list of a family's pairs is ever written, and no
+link is lost. Comparing a family takes work that grows with the square of its distinct texts.
 
 Null and empty texts have no shingles and are copies of each other. Repeated rows each come
 back, in the same class.
@@ -39,10 +38,10 @@ from spendhouse.llm.tables import per_text, stored
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.9999
-#: A bucket with more nodes than this goes by its centre and longer keys.
+#: A bucket with more nodes than this is compared in blocks, not as a list of pairs.
 ALL_PAIRS_UP_TO = 24
-#: Bands joined into one key at most.
-LONGEST_KEY = 4
+#: A block of a large family holds about so many texts or characters, whichever is fewer.
+BLOCK_TEXTS, BLOCK_CHARS = 500, 2_000_000
 
 
 @lru_cache
@@ -121,51 +120,93 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def _node(text: str) -> Column:
     """Identity of a text: 128 bits of its content. All blank texts are one."""
-    return F.unhex(F.md5(F.when(F.col(text).rlike(r"\S"), F.col(text)).otherwise("")))
+    return F.unhex(F.md5(F.when(F.col(text).rlike(r"(?U)[^\s\x1C-\x1F]"), F.col(text)).otherwise("")))
 
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of nodes worth comparing; signatures: (node, bands)."""
+def _candidates(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What to compare, from (node, bands): distinct pairs (a, b), a < b, and large families
+    (node, family). No pair lies within one family."""
     members = signatures.select("node", F.posexplode("bands").alias("band", "key")).select(
-        "node", "band", F.xxhash64("band", "key").alias("key"))
-    found = []
-    for length in range(1, LONGEST_KEY + 1):
-        if length > 1:
-            run = [F.element_at("bands", ((F.col("band") + i) % F.size("bands") + 1).cast("int"))
-                   for i in range(length)]
-            members = signatures.join(members, "node").select("node", "band", F.xxhash64("band", *run).alias("key"))
-        shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        full = stored(members.join(shared, "key"), "shared_buckets")
-        small, large = full.where(F.col("size") <= ALL_PAIRS_UP_TO), full.where(F.col("size") > ALL_PAIRS_UP_TO)
-        lists = small.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        found.append(lists.select(F.posexplode("nodes").alias("at", "a"), "nodes").select(
-            "a", F.explode(F.expr("slice(nodes, at + 2, size(nodes))")).alias("b")))
-        if large.isEmpty():
-            break
-        centres = large.groupBy("key").agg(F.min("node").alias("a"))
-        found.append(large.join(centres, "key").where("node <> a").select("a", F.col("node").alias("b")))
-        members = large.select("node", "band")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
-
-
-def linked_pairs(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD,
-                 signatures: DataFrame | None = None) -> DataFrame:
-    """Verified pairs (a, b, similarity) of different texts, named by their 128-bit hash."""
-    if signatures is None:
-        signatures = text_signatures(docs, text)
-    pairs = stored(_candidates(signatures), "candidate_pairs")
-    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "candidate_nodes")
+        "node", F.xxhash64("band", "key").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("least")).where("size > 1")
+    full = stored(members.join(shared, "key"), "shared_buckets")
+    families = components(full.where(F.col("size") > ALL_PAIRS_UP_TO).select(F.col("least").alias("a"), F.col("node").alias("b")))
+    families = stored(families.select("node", F.col("root").alias("family")), "families")
+    lists = full.where(F.col("size") <= ALL_PAIRS_UP_TO).groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    pairs = lists.select(F.posexplode("nodes").alias("at", "a"), "nodes").select(
+        "a", F.explode(F.expr("slice(nodes, at + 2, size(nodes))")).alias("b")).distinct()
+    if not families.isEmpty():
+        for side in "ab":
+            pairs = pairs.join(families.select(F.col("node").alias(side), F.col("family").alias(f"family_{side}")), side, "left")
+        pairs = pairs.where("family_a is null or family_b is null or family_a <> family_b").select("a", "b")
+    return stored(pairs, "candidate_pairs"), families
+
+
+def _texts_of(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """(node, text) for the wanted nodes, written to the shared folder."""
+    wanted = stored(wanted.distinct(), "candidate_nodes")
     # The filter only spares most other texts the shuffle; the join decides.
     likely = bloom.build(wanted.select(F.col("node").alias("key")), wanted.count(), 0.01)
     texts = docs.select(_node(text).alias("node"), F.col(text).alias("text")).where(bloom.might_hold(F.col("node"), likely))
-    texts = stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate_texts")
-    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
-    return both.select("a", "b", _similarity("text_a", "text_b").alias("similarity")).where(
-        F.col("similarity") >= threshold)
+    return stored(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "candidate_texts")
+
+
+def links_within(texts: list[str], parts: np.ndarray, threshold: float) -> np.ndarray:
+    """Which texts are linked, as a square matrix. With two parts, only links between them count."""
+    numbers: dict[tuple, int] = {}
+    sets = [[numbers.setdefault(s, len(numbers)) for s in shingles(text)] for text in texts]
+    sizes = np.array([len(s) for s in sets])
+    row, column = np.repeat(np.arange(len(texts)), sizes), np.concatenate([np.array(s, np.int64) for s in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    several = np.bincount(column)[column] > 1
+    row, column = row[several], np.unique(column[several], return_inverse=True)[1]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for first in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        start, end = np.searchsorted(column, [first, first + 4096])
+        held = np.zeros((len(texts), 4096), np.float32)
+        held[row[start:end], column[start:end] - first] = 1
+        shared += held @ held.T
+    linked = shared / (sizes[:, None] + sizes - shared.astype(float)) >= threshold
+    if len(np.unique(parts)) > 1:
+        return linked & (parts[:, None] != parts)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a link matrix, the first row that it hangs together with."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = np.array([start]) if first[start] < 0 else np.array([], int)
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
+
+
+def _compare_families(members: DataFrame, threshold: float) -> DataFrame:
+    """Links within large families; members: (node, family, copies, text).
+
+    Returns rows (node, root, partners): texts linked within two blocks share a root, and the
+    partners of all rows of a node add up to the copies of the texts it is linked to."""
+    sizes = members.groupBy("family").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("blocks"))
+    placed = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "node", "copies", "text", "block")
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        parts = rows.column("block").to_numpy()
+        if key[1].as_py() != key[2].as_py() and len(np.unique(parts)) < 2:
+            return rows.slice(0, 0).select(["node", "node", "copies"]).rename_columns(["node", "root", "partners"])
+        linked = links_within(rows.column("text").to_pylist(), parts, threshold)
+        nodes = rows.column("node")
+        return pa.table({"node": nodes, "root": nodes.take(pa.array(first_connected(linked))),
+                         "partners": pa.array(linked @ rows.column("copies").to_numpy(), pa.int64())})
+
+    return dealt.groupBy("family", "low", "high").applyInArrow(compare, "node binary, root binary, partners bigint")
 
 
 def text_signatures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -181,10 +222,17 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thresho
     document is linked to its copies and to all copies of the texts that its own is linked to."""
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), _node(text).alias("node")), "document_nodes")
     nodes = stored(rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), "nodes")
-    links = stored(linked_pairs(docs, text, threshold), "verified_links").select("a", "b")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    partners = both.join(nodes.select(F.col("node").alias("b"), "copies"), "b").groupBy(
-        F.col("a").alias("node")).agg(F.sum("copies").alias("partners"))
+    copies = nodes.select("node", "copies")
+    pairs, families = _candidates(text_signatures(docs, text))
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).union(families.select("node")), docs, text)
+    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
+    verified = stored(both.where(_similarity("text_a", "text_b") >= threshold).select("a", "b"), "verified_links")
+    within = stored(_compare_families(families.join(texts, "node").join(copies, "node"), threshold), "family_links")
+    links = verified.union(within.select("node", "root"))
+    both_ways = verified.union(verified.select("b", "a")).toDF("node", "b")
+    partners = both_ways.join(copies.toDF("b", "partners"), "b").select("node", "partners").union(
+        within.select("node", "partners")).groupBy("node").agg(F.sum("partners").alias("partners"))
     placed = stored(nodes.join(components(links), "node", "left").join(partners, "node", "left").select(
         "node", "first_id", "copies", F.coalesce("root", "node").alias("root"),
         (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "placed_nodes")

@@ -109,20 +109,21 @@ def classes_by_brute_force(rows):
     return sorted(((rows[i][0] if rows[i][0] is not None else -1), smallest[root(i)], links[i]) for i in range(len(rows)))
 
 
+def as_rows(classes):
+    return sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["class_id"], r["n_links"]) for r in classes.collect())
+
+
 def test_near_copies_against_all_pairs(spark):
-    rows = [r for r in near_copies() if r[0] != 903]
-    got = ngram_join.classes(table(spark, rows)).collect()
-    assert sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["class_id"], r["n_links"]) for r in got) == \
-        classes_by_brute_force(rows)
+    rows = near_copies()
+    assert as_rows(ngram_join.classes(table(spark, rows))) == classes_by_brute_force(rows)
 
 
-def test_large_family_stays_whole(spark, monkeypatch):
-    """With a low limit for comparing all pairs, families come out through centres and longer keys."""
+def test_large_families_lose_no_link(spark, monkeypatch):
+    """With low limits, families are compared in blocks, and every link still counts."""
     monkeypatch.setattr(ngram_join, "ALL_PAIRS_UP_TO", 3)
-    rows = [r for r in near_copies() if r[0] != 903]
-    got = ngram_join.classes(table(spark, rows)).collect()
-    assert sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["class_id"]) for r in got) == \
-        [w[:2] for w in classes_by_brute_force(rows)]
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 2)
+    rows = near_copies() + [(300 + i, text, source) for i, (_, text, source) in enumerate(near_copies()[:9])]
+    assert as_rows(ngram_join.classes(table(spark, rows))) == classes_by_brute_force(rows)
 
 
 def test_one_of_each_class_stays(spark):
