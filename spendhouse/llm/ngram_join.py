@@ -42,6 +42,8 @@ RECALL = 0.9999
 ALL_PAIRS_UP_TO = 24
 #: A block of a large family holds about so many texts or characters, whichever is fewer.
 BLOCK_TEXTS, BLOCK_CHARS = 500, 2_000_000
+#: Shingles whose permuted hashes are held at a time.
+SHINGLES_AT_ONCE = 512
 
 
 @lru_cache
@@ -79,6 +81,12 @@ def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
             random.integers(0, 2 ** 32, (count, 1), dtype=np.uint32))
 
 
+@lru_cache
+def _workspace(count: int) -> np.ndarray:
+    """Memory that a process uses for all of its texts; fresh arrays would cost more than the sums."""
+    return np.empty((count, SHINGLES_AT_ONCE), np.uint32)
+
+
 def _word_numbers(words: list[str]) -> np.ndarray:
     """A 64-bit number for every word, the same in all processes."""
     from xxhash import xxh3_64_intdigest
@@ -101,8 +109,12 @@ def band_hashes(text: str, threshold: float = THRESHOLD, recall: float = RECALL)
     factors, offsets = _permutations(bands * rows)
     hashes = (hashes >> np.uint64(32)).astype(np.uint32)
     least = np.full(bands * rows, np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(hashes), 2048):
-        np.minimum(least, (factors * hashes[start:start + 2048] + offsets).min(axis=1), out=least)
+    workspace = _workspace(bands * rows)
+    for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+        some = hashes[start:start + SHINGLES_AT_ONCE]
+        permuted = np.multiply(factors, some, out=workspace[:, :len(some)])
+        permuted += offsets
+        np.minimum(least, permuted.min(axis=1), out=least)
     keys = np.zeros(bands, np.uint64)
     for row in least.reshape(bands, rows).T.astype(np.uint64):
         keys = (keys ^ row) * np.uint64(0xD6E8FEB86659FD93)
