@@ -11,6 +11,8 @@ from spendhouse.operators.products import unpivot_product_slots
 from spendhouse.operators.staging import recipient_id
 
 UNKNOWN = "Unknown"
+#: What tells products apart; the code is there where the fact carries it.
+PRODUCT_COLUMNS = ["product_name", "product_category", "product_type", "product_ndc"]
 FACT_DATE_RANGE = ("2020-01-01", "2030-12-14")
 
 PAYMENT_FACT_COLUMNS = ["record_id", "recipient_id", "payer_id", "payment_date", "amount_usd",
@@ -37,10 +39,11 @@ def slot1_product(df: DataFrame, category_lookup: DataFrame) -> DataFrame:
 
 
 def build_payment_fact(cleaned: DataFrame, category_lookup: DataFrame,
-                       date_range: tuple[str, str] = FACT_DATE_RANGE) -> DataFrame:
+                       date_range: tuple[str, str] = FACT_DATE_RANGE,
+                       more_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per cleaned payment with an amount, a calendar date, a recipient and a
-    payer; with its slot-1 product and nature ('Unknown' when absent). Narrow except
-    for a broadcast of the small category map."""
+    payer; with its slot-1 product and nature ('Unknown' when absent), and any
+    ``more_columns`` of the payments. Narrow except for a broadcast of the small category map."""
     start, end = (F.lit(d).cast("date") for d in date_range)
     eligible = (cleaned.withColumn("recipient_id", recipient_id())
                 .where(F.col("amount_usd").isNotNull()
@@ -49,7 +52,7 @@ def build_payment_fact(cleaned: DataFrame, category_lookup: DataFrame,
                        & F.col("subsidiary_id").isNotNull())
                 .withColumn("payer_id", F.col("subsidiary_id"))
                 .withColumn("payment_nature", F.coalesce(F.col("payment_nature"), F.lit(UNKNOWN))))
-    return slot1_product(eligible, category_lookup).select(*PAYMENT_FACT_COLUMNS)
+    return slot1_product(eligible, category_lookup).select(*PAYMENT_FACT_COLUMNS, *more_columns)
 
 
 PRODUCT_FACT_COLUMNS = [
@@ -76,18 +79,18 @@ def key_payment_fact(fact: DataFrame, dim_date: DataFrame, dim_recipient: DataFr
                      dim_payer: DataFrame, dim_product: DataFrame, dim_nature: DataFrame
                      ) -> DataFrame:
     """Swap natural keys for integer dimension keys. Date, recipient and payer keys are
-    inner-joined (every fact row has them by construction); product (null-safe on four
-    columns) and nature fall back to the unknown member, key -1."""
+    inner-joined (every fact row has them by construction); product (null-safe on the
+    product columns that both sides have) and nature fall back to the unknown member, key -1."""
     f = (fact.join(dim_date.select(F.col("full_date").alias("payment_date"), "date_key"),
                    "payment_date")
          .join(dim_recipient.select("recipient_id", "recipient_key"), "recipient_id")
          .join(dim_payer.select("payer_id", "payer_key"), "payer_id"))
-    p = dim_product.select(F.col("product_key"), F.col("product_name").alias("_p_name"),
-                           F.col("product_category").alias("_p_cat"),
-                           F.col("product_type").alias("_p_type"))
-    f = f.join(p, f["product_name"].eqNullSafe(p["_p_name"])
-               & f["product_category"].eqNullSafe(p["_p_cat"])
-               & f["product_type"].eqNullSafe(p["_p_type"]), "left")
+    shared = [c for c in PRODUCT_COLUMNS if c in fact.columns and c in dim_product.columns]
+    p = dim_product.select("product_key", *[F.col(c).alias(f"_{c}") for c in shared])
+    same = F.lit(True)
+    for c in shared:
+        same = same & f[c].eqNullSafe(p[f"_{c}"])
+    f = f.join(p, same, "left")
     n = dim_nature.select("nature_key", F.col("payment_nature").alias("_n_nature"))
     f = f.join(n, f["payment_nature"] == n["_n_nature"], "left")
     return f.select(F.xxhash64("record_id").alias("fact_key"), "date_key", "recipient_key",

@@ -45,14 +45,16 @@ def _run_dir(spark: SparkSession, pipeline: str) -> str:
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     """First pipeline: cleaned payments, five keyed dimensions, the payment fact and a
-    checksum of rows and money at the raw, cleaned and fact stages."""
+    checksum of rows and money at the raw, cleaned and fact stages. Dimensions and fact are
+    built from the payments as cleaned, with their final names, places and products."""
     w = Warehouse(spark, folder, share=True)
     run_dir = _run_dir(spark, "star")
     cleaned = stages.clean_payments_v1(stages.stage_payments_v1(w.raw), w.full_reference,
                                        w.category_lookup, w.specialty_lookup)
     cleaned.write.parquet(f"{run_dir}/general_payments")
     cleaned = spark.read.parquet(f"{run_dir}/general_payments")
-    fact = w.payment_fact
+    w.use_cleaned(cleaned)
+    fact = facts.build_payment_fact(w.cleaned, w.category_lookup, more_columns=("product_ndc",))
     fact.write.parquet(f"{run_dir}/payment_fact_natural")
     fact = spark.read.parquet(f"{run_dir}/payment_fact_natural")
     dims = star_dimensions(w, fact)

@@ -183,10 +183,10 @@ def star_dimensions(w: Warehouse, fact: DataFrame) -> dict[str, DataFrame]:
     rkeys = keys.assign_surrogate_keys(recipients, "recipient_id", "recipient_key")
     payers = w.dim_payer
     pkeys = keys.assign_surrogate_keys(payers, "payer_id", "payer_key")
-    products = (fact.where(F.col("product_name") != facts.UNKNOWN)
-                .select("product_name", "product_category", "product_type").distinct()
-                .withColumn("product_id", F.concat_ws("\u0001", "product_name", "product_category",
-                                                      "product_type")))
+    product_columns = [c for c in facts.PRODUCT_COLUMNS if c in fact.columns]
+    # A JSON array keeps nulls in their places, so no two products share an id.
+    products = (fact.where(F.col("product_name") != facts.UNKNOWN).select(*product_columns).distinct()
+                .withColumn("product_id", F.to_json(F.array(*product_columns))))
     prodkeys = keys.assign_surrogate_keys(products, "product_id", "product_key")
     natures = (w.cleaned.where(F.col("payment_nature").isNotNull())
                .select("payment_nature").distinct())
@@ -196,8 +196,7 @@ def star_dimensions(w: Warehouse, fact: DataFrame) -> dict[str, DataFrame]:
         "dim_recipient": recipients.join(rkeys, "recipient_id"),
         "dim_payer": payers.join(pkeys, "payer_id"),
         "dim_product": keys.add_unknown_member(
-            products.join(prodkeys, "product_id").drop("product_id"), "product_key",
-            ["product_name", "product_category", "product_type"]),
+            products.join(prodkeys, "product_id").drop("product_id"), "product_key", product_columns),
         "dim_nature": keys.add_unknown_member(natures.join(nkeys, "payment_nature"),
                                               "nature_key", ["payment_nature"]),
     }

@@ -34,6 +34,20 @@ CORE_COLUMNS = [
     "indicate_drug_or_biological_or_device_or_supply_1",
 ]
 
+#: The same columns in the layout that the cleaning chain returns, where names differ.
+CLEANED_NAMES = {
+    "covered_recipient_profile_id": "recipient_profile_id",
+    "covered_recipient_type": "recipient_type", "covered_recipient_npi": "recipient_npi",
+    "covered_recipient_first_name": "recipient_first_name",
+    "covered_recipient_last_name": "recipient_last_name",
+    "covered_recipient_specialty_1": "recipient_specialty",
+    "recipient_zip_code": "recipient_zip",
+    "name_of_drug_or_biological_or_device_or_supply_1": "product_name_1",
+    "product_category_or_therapeutic_area_1": "product_category_1",
+    "indicate_drug_or_biological_or_device_or_supply_1": "product_type_1",
+    "product_ndc": "product_ndc_1",
+}
+
 
 class Warehouse:
     """Relations of one input folder. With ``share``, relations read by several branches
@@ -80,6 +94,17 @@ class Warehouse:
         """Typed, one row per record_id, corrupt records removed (core columns)."""
         return self._shared(clean_payments(self.raw).select(*CORE_COLUMNS), "cleaned_payments")
 
+    def use_cleaned(self, payments: DataFrame) -> None:
+        """Build dimensions and fact from payments that went through the whole cleaning chain.
+
+        Their categories and specialties are mapped already, so the synonym maps are emptied:
+        a second pass would map some values on to another one."""
+        for lookup in ("category_lookup", "specialty_lookup"):
+            self.__dict__[lookup] = getattr(self, lookup).where(F.lit(False))
+        merged = {f"covered_recipient_specialty_{n}": F.lit(None).cast("string") for n in range(2, 7)}
+        self.__dict__["cleaned"] = payments.select(*[
+            merged.get(c, F.col(CLEANED_NAMES.get(c, c))).alias(c) for c in [*CORE_COLUMNS, "product_ndc"]])
+
     @cached_property
     def staged(self) -> DataFrame:
         """Typed and purged, not de-duplicated, payment dates repaired."""

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from spendhouse.plans import pipelines
 from spendhouse.plans import queries as q
 
 
@@ -42,3 +43,18 @@ def test_unpivot_is_one_scan(spark, folder):
 def test_scans_prune_columns(spark, folder):
     plan = plan_of(q.profile_payments(spark, folder))
     assert "contextual_information" not in plan
+
+
+def test_star_is_built_from_cleaned_payments(spark, folder):
+    """The star's payers carry the names that the cleaning chain gave them, and no two products share a key."""
+    paths = {r["table_name"]: r["path"] for r in pipelines.build_star(spark, folder).collect()}
+    read = lambda name: spark.read.parquet(paths[name])
+    cleaned = spark.read.parquet(paths["fact_payments"].replace("fact_payments", "general_payments"))
+    names = {r[0] for r in cleaned.select("payer_name").distinct().collect()}
+    assert {r[0] for r in read("dim_payer").select("payer_name").distinct().collect()} <= names
+    products = read("dim_product")
+    assert "product_ndc" in products.columns
+    assert products.count() == products.select("product_key").distinct().count()
+    assert products.count() == products.drop("product_key").distinct().count()
+    facts = read("fact_payments")
+    assert facts.count() == facts.select("record_id").distinct().count() > 0
