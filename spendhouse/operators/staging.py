@@ -84,21 +84,38 @@ def latest_version_order() -> list[Column]:
             F.col("payment_date").desc_nulls_last()]
 
 
-#: Raw fields, in declared order, that settle versions equal on the three keys, so that
-#: every branch of a pipeline and every run keep the same version.
-VERSION_TIE_BREAKERS = [c for c in RAW_COLUMNS if c != "record_id"]
+#: Raw fields that the payment-grain dimensions, fact and extracts read, most used first.
+CORE_FIELDS = [
+    "program_year", "submitting_applicable_mfr_or_gpo_name",
+    "covered_recipient_profile_id", "teaching_hospital_ccn", "covered_recipient_type",
+    "nature_of_payment_or_transfer_of_value", "form_of_payment_or_transfer_of_value",
+    "number_of_payments_included_in_total_amount", "applicable_mfr_or_gpo_making_payment_id",
+    "covered_recipient_npi", "teaching_hospital_name", "covered_recipient_first_name",
+    "covered_recipient_last_name", *[f"covered_recipient_specialty_{n}" for n in range(1, 7)],
+    "recipient_city", "recipient_state", "recipient_zip_code", "recipient_country",
+    "name_of_drug_or_biological_or_device_or_supply_1", "product_category_or_therapeutic_area_1",
+    "indicate_drug_or_biological_or_device_or_supply_1",
+]
+
+#: Fields that settle versions equal on the three keys. Those that most jobs read come first:
+#: a job that reads no others compares only these, and still keeps the same version.
+VERSION_TIE_BREAKERS = CORE_FIELDS + [c for c in RAW_COLUMNS if c not in ("record_id", *CORE_FIELDS)]
+
 
+def tie_breakers_for(fields: list[str]) -> list[str]:
+    """The shortest start of :data:`VERSION_TIE_BREAKERS` that holds all raw ``fields``."""
+    return VERSION_TIE_BREAKERS[:max((VERSION_TIE_BREAKERS.index(f) + 1 for f in fields), default=0)]
 
-def dedup_payments(typed: DataFrame, tie_breakers: list[str] | None = None) -> DataFrame:
+
+def dedup_payments(typed: DataFrame, fields: list[str] = VERSION_TIE_BREAKERS) -> DataFrame:
     """One row per non-null record_id: the latest published version of a re-sent record,
     with ``copies`` counting every input row of that id.
 
-    One shuffle on record_id; the window keeps the top row per id. Versions equal on all
-    three keys are settled by ``tie_breakers`` (default: :data:`VERSION_TIE_BREAKERS`); the
-    extra sort keys are only compared within one id.
+    One shuffle on record_id; the window keeps the top row per id. Name in ``fields`` the raw
+    fields that are read afterwards, beside dates and amount: the scan and the shuffle then
+    carry little more than those, as versions are told apart by no others.
     """
-    if tie_breakers is None:
-        tie_breakers = VERSION_TIE_BREAKERS
+    tie_breakers = tie_breakers_for(fields)
     # One struct key compares the fields in order, nulls first, like one key per field.
     tie = ([F.expr("struct(" + ", ".join(f"`{c}`" for c in tie_breakers) + ")").asc_nulls_first()]
            if tie_breakers else [])
@@ -152,10 +169,14 @@ def recipient_id(profile_col: str = "covered_recipient_profile_id",
     return F.coalesce(blank_to_null(F.col(profile_col)), blank_to_null(F.col(ccn_col)))
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
+def clean_payments(raw: DataFrame, fields: list[str] = VERSION_TIE_BREAKERS) -> DataFrame:
     """Typed, one row per record_id, column-shifted records removed: the first
-    pipeline's cleaned payments before any standardisation."""
-    return purge_corrupt(dedup_payments(type_payments(raw)))
+    pipeline's cleaned payments before any standardisation. ``fields`` are the raw fields
+    that the caller reads (see :func:`dedup_payments`).
+
+    Shifted records share the id 'No'; they go first, so they never gather in one task."""
+    typed = type_payments(raw).where(F.col("record_id") != "No")
+    return purge_corrupt(dedup_payments(typed, fields))
 
 
 def staged_payments(raw: DataFrame, payer_pattern: str = r"^[0-9]+$") -> DataFrame:

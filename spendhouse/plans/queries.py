@@ -13,6 +13,7 @@ from spendhouse.functions import text as T
 from spendhouse.operators import (analytics, dimensions, entities, facts, geography, keys,
                                   locations, mappings, quality)
 from spendhouse.operators import products
+from spendhouse.operators import staging
 from spendhouse.operators.staging import TYPED_COLUMNS, repair_dates
 from spendhouse.plans import stages
 from spendhouse.plans.warehouse import Warehouse
@@ -22,6 +23,7 @@ from spendhouse.sources.raw import PRODUCT_SLOTS, land_raw_payments as _land
 SPECIALTY_SLOTS = [f"covered_recipient_specialty_{n}" for n in range(1, 7)]
 NAME_PARTS = ["covered_recipient_first_name", "covered_recipient_middle_name",
               "covered_recipient_last_name", "covered_recipient_name_suffix"]
+YEAR_AND_MAKER = ["program_year", "submitting_applicable_mfr_or_gpo_name"]
 
 
 def _write_and_read(df: DataFrame, table: str) -> DataFrame:
@@ -303,13 +305,15 @@ def typed_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).deduped.select(
+    typed = Warehouse(spark, folder).typed
+    return staging.dedup_payments(typed, YEAR_AND_MAKER).select(
         "record_id", "copies", "publication_date", "amount_usd", "payment_date", "program_year",
         "payer_name")
 
 
 def purge_corrupt_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).cleaned.select("record_id", "program_year", "payer_name")
+    return staging.clean_payments(Warehouse(spark, folder).raw, YEAR_AND_MAKER).select(
+        "record_id", "program_year", "payer_name")
 
 
 def repair_payment_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ in one shows up as a difference.
 
 from __future__ import annotations
 
-from spendhouse.sources.raw import RAW_COLUMNS
+from spendhouse.operators.staging import VERSION_TIE_BREAKERS
 
 # ---------------------------------------------------------------------------------------
 # Expression helpers
@@ -92,8 +92,8 @@ def synonym(value: str, table: str, orig: str, std: str) -> str:
 # Shared relations
 # ---------------------------------------------------------------------------------------
 
-# Raw fields in declared order (record_id excluded) settle versions tied on the three keys.
-TIE_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in RAW_COLUMNS if c != "record_id")
+# Raw fields, most used first, settle versions tied on the three keys.
+TIE_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in VERSION_TIE_BREAKERS)
 
 TYPED = f"""
 typed AS (

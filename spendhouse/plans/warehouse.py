@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from spendhouse.functions.text import title_v1
 from spendhouse.operators import calendar, dimensions, entities, facts, geography, mappings
-from spendhouse.operators.staging import (clean_payments, dedup_payments, staged_payments,
-                                          type_payments)
+from spendhouse.operators.staging import CORE_FIELDS, clean_payments, staged_payments, type_payments
 from spendhouse.plans import stages
 from spendhouse.sources.cities import load_city_seed
 from spendhouse.sources.tables import read_table
@@ -85,14 +84,10 @@ class Warehouse:
     def typed(self) -> DataFrame:
         return type_payments(self.raw)
 
-    @cached_property
-    def deduped(self) -> DataFrame:
-        return dedup_payments(self.typed)
-
     @cached_property
     def cleaned(self) -> DataFrame:
         """Typed, one row per record_id, corrupt records removed (core columns)."""
-        return self._shared(clean_payments(self.raw).select(*CORE_COLUMNS), "cleaned_payments")
+        return self._shared(clean_payments(self.raw, CORE_FIELDS).select(*CORE_COLUMNS), "cleaned_payments")
 
     def use_cleaned(self, payments: DataFrame) -> None:
         """Build dimensions and fact from payments that went through the whole cleaning chain.

@@ -58,3 +58,15 @@ def test_star_is_built_from_cleaned_payments(spark, folder):
     assert products.count() == products.drop("product_key").distinct().count()
     facts = read("fact_payments")
     assert facts.count() == facts.select("record_id").distinct().count() > 0
+
+
+def test_deduplication_reads_only_needed_columns(spark, folder):
+    """The scan's own schema, as the plan text shortens long lists of columns."""
+    def scanned(df):
+        leaf = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        return set(leaf.requiredSchema().fieldNames())
+
+    read = scanned(q.purge_corrupt_payments(spark, folder))
+    assert read == {"record_id", "program_year", "submitting_applicable_mfr_or_gpo_name", "date_of_payment",
+                    "payment_publication_date", "total_amount_of_payment_usdollars"}
+    assert "contextual_information" not in scanned(q.profile_payments(spark, folder))
