@@ -56,23 +56,24 @@ class ToxicModel:
         found = {t for word in set(_WORD.findall(sentence.lower())) for t in terms_of(word) if t in self.weights}
         return self.base + sum(map(self.weights.__getitem__, found))
 
-    def score(self, text: str, known: dict[str, bool] | None = None) -> tuple[float, list[tuple[int, int, float]]]:
+    def score(self, text: str, known: dict[str, list[str]] | None = None) -> tuple[float, list[tuple[int, int, float]]]:
         """The document's probability and its sentences of at least even odds (start, end, probability).
 
-        ``known`` remembers which chunks between white space hold any weighted term."""
+        ``known`` remembers the words with weighted terms of each chunk between white space.
+        A sentence without any of them has base odds."""
         known = {} if known is None else known
-        hot = []
-        for chunk in set(text.lower().split()):
+        lowered, hot = text.lower(), set()
+        for chunk in set(lowered.split()):
             if chunk not in known:
-                known[chunk] = any(t in self.weights for word in _WORD.findall(chunk) for t in terms_of(word))
-            if known[chunk]:
-                hot.append(chunk)
+                known[chunk] = [w for w in _WORD.findall(chunk) if any(t in self.weights for t in terms_of(w))]
+            hot.update(known[chunk])
         spans = sentences(text)
         clean, offending = _softplus(self.base) * len(spans), []
         if hot:
-            for start, end in spans:
-                sentence = text[start:end].lower()
-                if any(chunk.strip(".!?") in sentence for chunk in hot):
+            # Lower case can be longer, so its sentences have places of their own.
+            for (start, end), (low_start, low_end) in zip(spans, sentences(lowered)):
+                sentence = lowered[low_start:low_end]
+                if any(word in sentence for word in hot):
                     odds = self.sentence_log_odds(sentence)
                     clean += _softplus(odds) - _softplus(self.base)
                     if odds >= 0:

@@ -55,3 +55,18 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
             assert any("vilezor" in s or "gronk" in s for s in spans)
     empty = toxic_sentences.fit(docs.select("doc_id", "text"), docs.select("doc_id", "label").limit(0))
     assert empty.score("anything")[0] < 1e-9
+
+
+def test_every_sentence_with_a_weighted_word_is_scored():
+    """The texts are made up, and ``vilezor`` is their insult."""
+    model = toxic_sentences.ToxicModel(-6.0, {"vilezor": 5.0, "vile*": 4.0})
+    for text, offending in [
+        ('He said: "You are a vilezor!" Then he left.', 'He said: "You are a vilezor'),
+        ("It rained. (What a vilezor.)", "What a vilezor"),
+        ('"Vilezor, go home", they said.', 'Vilezor, go home", they said'),
+        ("You vilezor.You fool.", "You vilezor"),
+        ("İİ stayed.You vilezor?No", "You vilezor"),
+    ]:
+        score, found = model.score(text)
+        assert [text[start:end] for start, end, _ in found] == [offending]
+        assert score > 0.9
