@@ -110,8 +110,9 @@ class TokenFileReader:
 class ChunkEncoder:
     """Encodes texts with a tokenizer that drops white space, one remembered chunk at a time.
 
-    The tokenizer must also put texts into lower case. None of its tokens spans white space,
-    so a text's ids are those of its chunks. New chunks go through the tokenizer together, parted by a special token."""
+    The tokenizer must also put texts into lower case, so ASCII chunks are remembered in lower case.
+    None of its tokens spans white space, so a text's ids are those of its chunks. New chunks
+    go through the tokenizer together, parted by a special token."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -146,7 +147,8 @@ class ChunkEncoder:
             self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1:]]
 
     def encode(self, text: str) -> bytes:
-        chunks = text.encode().lower().split()
+        # A capital and the mark after it can be one character, which only the tokenizer lowers rightly.
+        chunks = [c.lower() if c.isascii() else c for c in text.encode().split()]
         try:
             return b"".join(map(self.known.__getitem__, chunks))
         except KeyError:

@@ -12,7 +12,8 @@ from spendhouse.llm import byte_bpe, token_files
 
 # Made-up texts with everything that splits words oddly.
 TEXTS = ["", " ", "plain words, and more.", "It's 12 345 o'clock'S \t\n\n x  ", "ΑΣ ΑΣ. İ e\u0301 ́x 日本語 👩‍👧",
-         "<|endoftext|> <|startoftext|>x", "\x1c a\x1cb \x00 \u00a0\u2003c", "a" * 3000, "the the The THE. the, the.,"]
+         "<|endoftext|> <|startoftext|>x", "\x1c a\x1cb \x00 \u00a0\u2003c", "a" * 3000, "the the The THE. the, the.,",
+         "H\u0331amas J\u030c T\u0308 W\u030aA, Y\u030a. CAF\u00c9 h\u0331amas"]
 
 
 def path(name):
