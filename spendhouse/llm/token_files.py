@@ -16,6 +16,7 @@ without an id come first, and repeated rows are written each time.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 import zlib
@@ -36,6 +37,13 @@ SKIPPABLE, MARK = 0x184D2A5E, b"SEEK"
 REMEMBERED = 1_000_000
 #: A special token whose id marks where one chunk ends and the next begins.
 BREAK = "<|startoftext|>"
+#: How a tokenizer must prepare texts for its chunks to be encoded one by one, in lower case.
+CHUNK_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+CHUNK_SPLIT = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "behavior": "Removed", "invert": True,
+     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 
 CONTENTS = "path string, first_doc_id bigint, n_docs bigint, n_tokens bigint"
 
@@ -107,7 +115,32 @@ class TokenFileReader:
             offset, first = offset + size, first + count
 
 
-class ChunkEncoder:
+def fits_chunks(path: str) -> bool:
+    """Whether a tokenizer file is of the kind that ``ChunkEncoder`` is made for."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    special = settings["added_tokens"]
+    return (settings["normalizer"] == CHUNK_NORMALIZER and settings["pre_tokenizer"] == CHUNK_SPLIT
+            and not settings["model"].get("dropout") and BREAK in [token["content"] for token in special]
+            and all(token["special"] and not token["normalized"] and not token["single_word"]
+                    and token["content"].startswith("<|") for token in special))
+
+
+class TextEncoder:
+    """Encodes whole texts with any tokenizer. Special tokens in a text are plain text."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        self.plain = Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
+        self.plain.no_truncation()
+        self.plain.no_padding()
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+class ChunkEncoder(TextEncoder):
     """Encodes texts with a tokenizer that drops white space, one remembered chunk at a time.
 
     The tokenizer must also put texts into lower case, so ASCII chunks are remembered in lower case.
@@ -116,8 +149,10 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        self.plain, self.parted = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
+        super().__init__(path)
+        self.parted = Tokenizer.from_file(path)
+        self.parted.no_truncation()
+        self.parted.no_padding()
         self.break_id = self.parted.token_to_id(BREAK)
         self.known: dict[bytes, bytes] = {}
 
@@ -141,8 +176,7 @@ class ChunkEncoder:
                 start = end + 1
             self.known[simple[-1]] = struct.pack(f"<{len(ids) - start}I", *ids[start:])
         for chunk in set(parts).difference(simple):
-            ids = self.plain.encode(chunk.decode(), add_special_tokens=False).ids
-            self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+            self.known[chunk] = super().encode(chunk.decode())
         for chunk in marked:
             self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1:]]
 
@@ -157,9 +191,9 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file; each Python process builds it once."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path) if fits_chunks(path) else TextEncoder(path)
 
 
 def _open(path: str, mode: str):
@@ -185,7 +219,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
                     system.create_dir(name, recursive=True)
                     path, first = f"{target}/{uuid.uuid4().hex}.ids.zst", number
                     writer = TokenFileWriter(_open(path, "w"))
-                ids = chunk_encoder(tokenizer).encode(body.as_py() or "") + end
+                ids = text_encoder(tokenizer).encode(body.as_py() or "") + end
                 writer.add(number, ids)
                 count, tokens = count + 1, tokens + len(ids) // 4
         if writer:

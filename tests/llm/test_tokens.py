@@ -34,9 +34,10 @@ def test_bpe_equals_the_rank_encoder(spark):
     assert byte_bpe.tokenize(docs, ranks).count() == len(TEXTS) + 1
 
 
-def test_token_files_hold_every_document(spark):
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_hold_every_document(spark, file):
     from tokenizers import Tokenizer
-    name = path("word_bpe_49k.json")
+    name = path(file)
     tokenizer = Tokenizer.from_file(name)
     tokenizer.encode_special_tokens = True
     rows = [(7 * i % 101, TEXTS[i % len(TEXTS)]) for i in range(100)] + [(None, "no id"), (500, None), (3, "twice"), (3, "twice")]
@@ -58,6 +59,11 @@ def test_token_files_hold_every_document(spark):
     assert token_files.read_token_files(token_files.write_token_files(docs.limit(0), name, 1)).count() == 0
 
 
+def test_only_the_fitting_tokenizer_is_fed_chunks():
+    assert type(token_files.text_encoder(path("word_bpe_49k.json"))) is token_files.ChunkEncoder
+    assert type(token_files.text_encoder(path("byte_bpe_50k.json"))) is token_files.TextEncoder
+
+
 class Kept(io.BytesIO):
     def close(self):
         pass
