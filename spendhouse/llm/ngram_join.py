@@ -227,12 +227,9 @@ def text_signatures(docs: DataFrame, text: str = "text") -> DataFrame:
     return stored(signed.where(F.size("bands") > 0).groupBy("node").agg(F.first("bands").alias("bands")), "signatures")
 
 
-def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links and class_size.
-
-    A class holds all texts connected by links, and is named by its smallest doc_id. A
-    document is linked to its copies and to all copies of the texts that its own is linked to."""
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), _node(text).alias("node")), "document_nodes")
+def _placed_nodes(rows: DataFrame, docs: DataFrame, text: str, threshold: float) -> DataFrame:
+    """One row for each distinct text: node, first_id (its smallest doc_id), copies, root (the
+    same for all texts of a class) and n_links; rows: (doc_id, node) of all ``docs``."""
     nodes = stored(rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), "nodes")
     copies = nodes.select("node", "copies")
     pairs, families = _candidates(text_signatures(docs, text))
@@ -245,16 +242,34 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thresho
     both_ways = verified.union(verified.select("b", "a")).toDF("node", "b")
     partners = both_ways.join(copies.toDF("b", "partners"), "b").select("node", "partners").union(
         within.select("node", "partners")).groupBy("node").agg(F.sum("partners").alias("partners"))
-    placed = stored(nodes.join(components(links), "node", "left").join(partners, "node", "left").select(
+    return stored(nodes.join(components(links), "node", "left").join(partners, "node", "left").select(
         "node", "first_id", "copies", F.coalesce("root", "node").alias("root"),
         (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "placed_nodes")
+
+
+def _document_nodes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return stored(docs.select(F.col(doc_id).alias("doc_id"), _node(text).alias("node")), "document_nodes")
+
+
+def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """One row per document: doc_id, class_id, n_links and class_size.
+
+    A class holds all texts connected by links, and is named by its smallest doc_id. A
+    document is linked to its copies and to all copies of the texts that its own is linked to."""
+    rows = _document_nodes(docs, doc_id, text)
+    placed = _placed_nodes(rows, docs, text, threshold)
     named = placed.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
     return rows.join(placed.join(named, "root"), "node").select("doc_id", "class_id", "n_links", "class_size")
 
 
 def keep_one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that have a near copy with a smaller id.
-
-    Documents without an id can't be told apart and all stay."""
-    dropped = classes(docs, doc_id, text).where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[doc_id] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row for each class of near copies, in the columns they came with.
+
+    The row with the smallest id stays; rows without an id come last. Where texts of one class
+    share that id, their hashes decide, and where a row is repeated, one of its copies stays."""
+    placed = _placed_nodes(_document_nodes(docs, doc_id, text), docs, text, THRESHOLD)
+    best = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "node")).alias("best")
+    stay = placed.groupBy("root").agg(best).select(F.col("best.node").alias("_stays"), F.col("best.first_id").alias("_first_id"))
+    keyed = docs.withColumn("_node", _node(text))
+    kept = keyed.join(stay, (keyed["_node"] == stay["_stays"]) & keyed[doc_id].eqNullSafe(stay["_first_id"]), "left_semi")
+    return kept.dropDuplicates(["_node", doc_id]).select(*[f"`{c}`" for c in docs.columns])

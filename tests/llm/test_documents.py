@@ -133,6 +133,16 @@ def test_one_of_each_class_stays(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({w[1] for w in classes_by_brute_force(rows)})
 
 
+def test_one_row_of_each_class_stays_with_shared_and_missing_ids(spark):
+    one, two, three, other = (words(seed, 200) for seed in (50, 51, 52, 53))
+    edited = lambda text: " ".join([*text[:-1], "edited"])
+    rows = [(1, " ".join(one), "s"), (2, edited(one), "s"), (2, " ".join(other), "s"),
+            (None, " ".join(two), "s"), (None, edited(two), "s"), (None, edited(two), "s"),
+            (None, " ".join(three), "s"), (9, edited(three), "s"), (9, edited(three), "s")]
+    left = [(r["doc_id"], r["text"].split()[0]) for r in ngram_join.keep_one_of_each_class(table(spark, rows)).collect()]
+    assert sorted(left, key=str) == sorted([(1, one[0]), (2, other[0]), (None, two[0]), (9, three[0])], key=str)
+
+
 @pytest.mark.parametrize("job", [ngram_join.classes, ngram_join.keep_one_of_each_class, exact_dedup.mark_copies,
                                  exact_dedup.drop_copies, host_rules.keep_good_documents, mixing.mix])
 def test_empty_tables_give_empty_results(spark, job):
