@@ -11,7 +11,11 @@ A record that is there twice at one offset counts as one node with both hashes.
 
 from __future__ import annotations
 
+import io
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from spendhouse.llm.tables import stored
 
 #: A node's range has so many bytes at the lowest level, and so many times more on each above.
 RANGE_BYTES, FAN_OUT, LEVELS = 1 << 18, 16, 4
+#: Records are read from a file in batches of about so many bytes.
+BATCH_BYTES = 1 << 24
 
 
 def lay_out(pages: DataFrame, url: str = "url", body: str = "html", record_id: str = "page_id",
@@ -41,25 +47,63 @@ def lay_out(pages: DataFrame, url: str = "url", body: str = "html", record_id: s
     return records.withColumn("offset", F.coalesce(F.sum(F.length("content").cast("bigint")).over(before), F.lit(0)))
 
 
+def _open(path: str) -> io.BufferedReader:
+    """A file by the path that Spark lists it under."""
+    scheme, colon, rest = path.partition(":")
+    system, name = fs.FileSystem.from_uri(scheme + colon + quote(rest, safe="/:@"))
+    return io.BufferedReader(system.open_input_stream(name, compression=None))
+
+
+def _can_open(path: str) -> bool:
+    try:
+        _open(path).close()
+        return True
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def read_records(file, batch_bytes: int = BATCH_BYTES):
+    """Lists of (offset, record_id, content) from an open WARC file, each of about
+    ``batch_bytes`` or one longer record."""
+    rows, size, at = [], 0, 0
+    while head := file.readline():
+        while not head.endswith(b"\r\n\r\n"):
+            line = file.readline()
+            if not line:
+                raise ValueError(f"the record at byte {at} has no end of its header")
+            head += line
+        fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n") if b": " in line)
+        content = head + file.read(int(fields[b"Content-Length"]) + 4)
+        rows.append((at, fields.get(b"WARC-Record-ID", b"").decode(), content))
+        at, size = at + len(content), size + len(content)
+        if size >= batch_bytes:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of uncompressed WARC files: file, offset, record_id, content."""
-    def parse(batches):
-        for batch in batches:
-            for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows, at = [], 0
-                while at < len(data):
-                    head_end = data.index(b"\r\n\r\n", at) + 4
-                    fields = dict(line.split(b": ", 1) for line in data[at:head_end].split(b"\r\n") if b": " in line)
-                    end = head_end + int(fields[b"Content-Length"]) + 4
-                    rows.append((name, at, fields.get(b"WARC-Record-ID", b"").decode(), data[at:end]))
-                    at = end
-                if rows:
-                    kinds = [pa.string(), pa.int64(), pa.string(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                     ["file", "offset", "record_id", "content"])
+    """Records of uncompressed WARC files: file, offset, record_id, content.
 
+    Tasks open the files themselves and read on as records are used, so files can have any
+    length. From a store that only Spark can open, files come whole, with 2 GB at most."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").mapInArrow(
+    first = files.select("path").first()
+    streamed = first is None or _can_open(first["path"])
+
+    def parse(batches):
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.binary()]
+        for batch in batches:
+            for row in range(batch.num_rows):
+                address = batch.column(0)[row].as_py()
+                with _open(address) if streamed else io.BytesIO(batch.column(1)[row].as_py()) as file:
+                    for rows in read_records(file):
+                        columns = [[address.rsplit("/", 1)[-1]] * len(rows), *zip(*rows)]
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                                         ["file", "offset", "record_id", "content"])
+
+    return files.select("path", *([] if streamed else ["content"])).mapInArrow(
         parse, "file string, offset bigint, record_id string, content binary")
 
 

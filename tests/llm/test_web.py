@@ -1,5 +1,7 @@
 """URL rules and archive audits against plain Python. Hosts and pages are made up."""
 
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,27 @@ def test_archives_are_read_back(spark, tmp_path):
     read = fixity.read_archives(spark, str(tmp_path)).orderBy("offset").collect()
     assert [(r["file"], r["offset"], bytes(r["content"])) for r in read] == \
         [(r["file"], r["offset"], bytes(r["content"])) for r in records]
+
+
+def test_archives_longer_than_a_binary_value_are_read(spark, tmp_path):
+    """A low limit on Spark's binary files stands for a very long archive."""
+    pages = spark.createDataFrame([(i, f"http://h/{i}", "x" * 500) for i in range(9)], "page_id bigint, url string, html string")
+    records = [bytes(r["content"]) for r in fixity.lay_out(pages).orderBy("offset").collect()]
+    (tmp_path / "part 0%20.warc").write_bytes(b"".join(records))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        read = fixity.read_archives(spark, str(tmp_path)).orderBy("offset").collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert [bytes(r["content"]) for r in read] == records
+    assert {r["file"] for r in read} == {"part 0%20.warc"}
+    batches = list(fixity.read_records(io.BytesIO(b"".join(records)), batch_bytes=1000))
+    assert [len(b) for b in batches] == [2, 2, 2, 2, 1]
+
+
+def test_archives_come_through_spark_where_tasks_cannot_open_them(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://h/1", "x")], "page_id bigint, url string, html string")
+    content = bytes(fixity.lay_out(pages).first()["content"])
+    (tmp_path / "part-0.warc").write_bytes(content)
+    monkeypatch.setattr(fixity, "_can_open", lambda path: False)
+    assert [bytes(r["content"]) for r in fixity.read_archives(spark, str(tmp_path)).collect()] == [content]
