@@ -12,7 +12,9 @@ Null text counts as empty and has no ids; decoding gives back the text's UTF-8 b
 from __future__ import annotations
 
 import base64
+import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens a Python process remembers before it starts afresh.
-REMEMBERED = 1_500_000
+#: The same pattern for Latin text, where the standard library splits twice as fast.
+_LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+LATIN_PATTERN = rf""" ?[{_LATIN}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+"""
+#: A character that the two patterns may treat differently.
+_NOT_LATIN = re.compile(r"[^\x00-\x1b\x20-\x84\x86-±´-¸»¿-ɏ]").search
+#: A task remembers the ids of at least so many recent pre-tokens, and of twice as many at most
+#: (about 250 bytes each).
+REMEMBERED = 120_000
 #: Texts whose new pre-tokens go through the model together.
 TEXTS_AT_ONCE = 100
 
@@ -80,15 +88,29 @@ class Codec:
         self.tokens = read_ranks(path)
         self.ranks = {token: rank for rank, token in enumerate(self.tokens)}
         self.model = SentencePieceProcessor(model_proto=model_bytes(self.tokens))
-        self.split = regex.compile(pattern).findall
+        self.split_any = regex.compile(pattern).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else None
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the memory of pre-tokens, of which ``older`` holds those not used lately."""
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def split(self, text: str) -> list[str]:
+        if self.split_latin and not _NOT_LATIN(text):
+            return self.split_latin(text)
+        return self.split_any(text)
 
     def _learn(self, pretokens: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         merged = []
         for pretoken in pretokens:
             if pretoken not in self.known:
+                if pretoken in self.older:
+                    self.known[pretoken] = self.older[pretoken]
+                    continue
                 rank = self.ranks.get(pretoken.encode())
                 if rank is None:
                     merged.append(pretoken)
@@ -114,9 +136,10 @@ def codec(path: str, pattern: str = SPLIT_PATTERN) -> Codec:
 
 
 def encode(text: Column, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """Column of ids (array<int>) for a text column."""
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def ids_of(texts: pa.Array) -> pa.Array:
+    """Column of ids (array<int>) for a text column.
+
+    What a task remembers of pre-tokens is dropped when it ends; its process keeps the model."""
+    def ids(texts: pa.Array) -> pa.Array:
         coded = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
@@ -124,6 +147,13 @@ def encode(text: Column, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
         ends = np.cumsum([0] + [len(c) // 4 for c in coded]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            yield from map(ids, batches)
+        finally:
+            codec(ranks, pattern).forget()
+
     return ids_of(text)
 
 

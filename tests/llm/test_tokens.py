@@ -34,6 +34,20 @@ def test_bpe_equals_the_rank_encoder(spark):
     assert byte_bpe.tokenize(docs, ranks).count() == len(TEXTS) + 1
 
 
+def test_latin_texts_are_split_alike_and_memory_is_bounded(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 50)
+    codec = byte_bpe.Codec(path("byte_bpe_multi_50k.tiktoken"))
+    latin = [*TEXTS, *(f" a{chr(n)}b {chr(n)}{chr(n)} 1{chr(n)}" for n in range(0x260)), "it's _x_ 3³ ½", "a \x85 b"]
+    for text in latin:
+        assert codec.split(text) == codec.split_any(text)
+    words = [f"zz{n}qx" for n in range(1000)]
+    apart = [codec.encode([word])[0] for word in words]
+    assert len(codec.known) + len(codec.older) <= 110
+    assert codec.encode(words) == apart
+    codec.forget()
+    assert not codec.known and not codec.older
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_hold_every_document(spark, file):
     from tokenizers import Tokenizer
