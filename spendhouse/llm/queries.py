@@ -1,8 +1,9 @@
 """The text jobs over one input folder: functions of (spark, folder).
 
-They read ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) and
-``pages`` (page_id, url) and return one row for each input row, but for the mixture, which
-repeats and leaves out documents by design. Tokenizer files come from the folder that the
+They read ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
+Most return one row for each input row; the mixture repeats and leaves out documents by design,
+whitening gives a row per component, and the search one per item and rank. Tokenizer files come from the folder that the
 environment variable TOKENIZER_DIR names."""
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendhouse.llm import (byte_bpe, exact_dedup, host_rules, mixing, ngram_join, quality_model, token_files,
-                            toxic_sentences, url_cascade)
+from spendhouse.llm import (byte_bpe, exact_dedup, host_rules, impact_search, mixing, ngram_join, phrase_index,
+                            quality_model, token_files, toxic_sentences, url_cascade, whitening)
 from spendhouse.llm.tables import fold, read_documents, stored
 
 #: Hosts and starts of paths with the action for them and their subdomains.
@@ -102,3 +103,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                          toxic_sentences.score(F.col("text"), model).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                          F.col("found.sentences").alias("sentences"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every usable embedding."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to passages of benchmark items, and of which items."""
+    found = phrase_index.contamination(read_documents(spark, folder), _read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return impact_search.search(read_documents(spark, folder), _read(spark, folder, "benchmark"))
