@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendhouse.operators import entities
 from spendhouse.operators.ranking import cumulative_distribution
 
 SPEND = "decimal(25,2)"
@@ -275,3 +276,55 @@ def profile_payments(cleaned: DataFrame) -> DataFrame:
         F.count_distinct(non_blank(F.trim("teaching_hospital_ccn"))).alias("distinct_hospitals"),
         F.count_distinct(non_blank(F.upper(F.trim("recipient_city")))).alias("distinct_cities"),
         F.count_distinct(non_blank(F.trim("covered_recipient_specialty_1"))).alias("distinct_specialties"))
+
+
+def system_spend(payments: DataFrame, hospital_rules: DataFrame, company_rules: DataFrame) -> DataFrame:
+    """Spend of parent companies at health systems, with each one's share of the system's receipts.
+
+    ``payments`` has hospital, city, state, payer_name, teaching_hospital_ccn and amount_usd. They are
+    summed up by the names as recorded, so the rules see each of those once."""
+    names = ["hospital", "city", "state", "payer_name"]
+    summed = payments.groupBy(*names, "teaching_hospital_ccn").agg(F.sum("amount_usd").alias("spend"), F.count("*").alias("payments"))
+    named = entities.resolve_hospital_systems(summed, hospital_rules, "hospital", "city", "state", "health_system", seen=payments)
+    named = entities.resolve_parent_companies(named, company_rules, "payer_name", "parent_company", seen=payments)
+    pairs = named.groupBy("health_system", "parent_company").agg(
+        F.sum("spend").cast("decimal(25,2)").alias("total_spend"), F.sum("payments").alias("payments"),
+        F.count_distinct("teaching_hospital_ccn").alias("hospitals"))
+    received = F.sum("total_spend").over(Window.partitionBy("health_system")).cast("double")
+    return pairs.withColumn("system_share", F.when(received != 0, F.col("total_spend").cast("double") / received))
+
+
+def restated_spend(versions: DataFrame, payments: DataFrame, company_rules: DataFrame) -> DataFrame:
+    """What records said first and say now, per parent company of their payer.
+
+    ``versions`` are typed rows, each published version of a record among them; ``payments`` holds
+    the latest version of each. A record is restated if it was published on several days and its
+    first and current amounts differ. Of versions published on the first day, the largest counts."""
+    published = versions.where(F.col("record_id").isNotNull() & F.col("publication_date").isNotNull())
+    firsts = published.groupBy("record_id", "publication_date").agg(F.max("amount_usd").alias("amount")).groupBy("record_id").agg(
+        F.min_by(F.struct("amount"), "publication_date").alias("first"), F.count("*").alias("days"))
+    records = payments.select("record_id", "payer_name", "amount_usd").join(firsts, "record_id", "left")
+    restated = F.coalesce((F.col("days") > 1) & ~F.col("first.amount").eqNullSafe(F.col("amount_usd")), F.lit(False))
+    by_payer = records.withColumn("restated", restated).groupBy("payer_name").agg(
+        F.count("*").alias("records"), F.count_if("restated").alias("restated"),
+        F.sum(F.when(F.col("restated"), F.col("first.amount"))).alias("first"),
+        F.sum(F.when(F.col("restated"), F.col("amount_usd"))).alias("current"))
+    named = entities.resolve_parent_companies(by_payer, company_rules, "payer_name", "parent_company", seen=payments)
+    money = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast(SPEND)
+    return named.groupBy("parent_company").agg(
+        F.sum("records").alias("records"), F.sum("restated").alias("restated_records"),
+        money("first").alias("first_spend"), money("current").alias("current_spend"))
+
+
+def hidden_products(payments: DataFrame, slots: list[str]) -> DataFrame:
+    """Per product, the payments that name it in any of ``slots``, and those that a report on the first
+    slot alone misses. A payment counts once per product; its whole amount counts for each, so
+    ``hidden_spend`` must not be added up over products."""
+    named = payments.select("amount_usd", F.col(slots[0]).alias("_first"),
+                            F.explode(F.array_distinct(F.array_compact(F.array(*slots)))).alias("product_name"))
+    hidden = ~F.col("product_name").eqNullSafe(F.col("_first"))
+    counted = named.groupBy("product_name").agg(
+        F.count("*").alias("payments"), F.count_if(hidden).alias("hidden_payments"),
+        F.coalesce(F.sum(F.when(hidden, F.col("amount_usd"))), F.lit(0)).cast(SPEND).alias("hidden_spend"))
+    return counted.select("product_name", "payments", "hidden_payments",
+                          (F.col("hidden_payments") / F.col("payments")).alias("hidden_share"), "hidden_spend")

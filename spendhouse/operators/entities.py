@@ -7,47 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendhouse.functions.text import (blank_to_null, clean_company_name, collapse_spaces,
-                                       title_v1, title_v2)
-from spendhouse.operators.company_rules import PARENT_COMPANY_RULES
-from spendhouse.operators.hospital_rules import HOSPITAL_SYSTEM_RULES
-from spendhouse.operators.rules import apply_on_distinct, apply_on_distinct_rows, compile_rules
+                                       expand_hospital_name, title_v1, title_v2)
+from spendhouse.operators.rules import apply_on_distinct, first_rules
 
 
-def hospital_systems(df: DataFrame, name_col: str, city_col: str, state_col: str, out_col: str,
-                     style: str = "v1", case_sensitive: bool = False) -> DataFrame:
-    """Add ``out_col``: the health system of each row (no de-duplication)."""
-    name = F.col(name_col)
-    fallback = title_v1(F.trim(name)) if style == "v1" else title_v2(F.trim(name))
-    return compile_rules(df, HOSPITAL_SYSTEM_RULES, name_col, out_col, fallback, city_col,
-                         state_col, style, case_sensitive)
 
+def resolve_hospital_systems(df: DataFrame, rules: DataFrame, name: str, city: str, state: str, out_col: str,
+                             style: str = "v1", seen: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the health system that the rules (rule_no, name_pattern, city, state,
+    health_system) give for a hospital's name as recorded. City and state tell namesakes apart.
+    Other names are only tidied. For ``seen`` see :func:`~spendhouse.operators.rules.first_rules`."""
+    tidy = expand_hospital_name(F.col(name)) if style == "v1" else title_v2(F.trim(name))
+    out = first_rules(df, rules, name, "name_pattern", "_rule", {"city": city, "state": state}, seen)
+    return out.withColumn(out_col, F.coalesce(F.col("_rule")["health_system"], tidy)).drop("_rule")
 
-def resolve_hospital_systems(df: DataFrame, name_col: str, city_col: str, state_col: str,
-                             out_col: str, style: str = "v1",
-                             case_sensitive: bool = False) -> DataFrame:
-    """Roll hospital names up to their health system (city and state separate
-    namesakes); unmatched names are title-cased. Evaluated on distinct
-    (name, city, state) and joined back."""
-    return apply_on_distinct_rows(
-        df, [name_col, city_col, state_col], out_col,
-        lambda d: hospital_systems(d, name_col, city_col, state_col, out_col, style, case_sensitive))
 
-
-def parent_companies(df: DataFrame, name_col: str, out_col: str, style: str = "v1",
-                     case_sensitive: bool = False) -> DataFrame:
-    """Add ``out_col``: the parent company of each row (no de-duplication)."""
-    name = F.col(name_col)
-    fallback = clean_company_name(title_v1(name)) if style == "v1" else title_v2(collapse_spaces(name))
-    return compile_rules(df, PARENT_COMPANY_RULES, name_col, out_col, fallback, style=style,
-                         case_sensitive=case_sensitive)
-
-
-def resolve_parent_companies(df: DataFrame, name_col: str, out_col: str, style: str = "v1",
-                             case_sensitive: bool = False) -> DataFrame:
-    """Map maker and brand names to their parent company (distinct names only)."""
-    return apply_on_distinct_rows(
-        df, [name_col], out_col,
-        lambda d: parent_companies(d, name_col, out_col, style, case_sensitive))
+def resolve_parent_companies(df: DataFrame, rules: DataFrame, name: str, out_col: str, style: str = "v1",
+                             seen: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the parent company that the rules (rule_no, name_pattern, parent_company) give
+    for a maker's or brand's name as recorded. Other names are only tidied."""
+    tidy = clean_company_name(title_v1(F.col(name))) if style == "v1" else title_v2(collapse_spaces(F.col(name)))
+    out = first_rules(df, rules, name, "name_pattern", "_rule", seen=seen)
+    return out.withColumn(out_col, F.coalesce(F.col("_rule")["parent_company"], tidy)).drop("_rule")
 
 
 # Phrasings that carry a paying entity's operating name, tested in this order.
@@ -68,8 +49,8 @@ def subsidiary_name_expr(c: Column) -> Column:
             .otherwise(title_v2(collapse_spaces(c))))
 
 
-def extract_subsidiary_names(df: DataFrame, name_col: str, out_col: str) -> DataFrame:
-    return apply_on_distinct(df, [name_col], out_col, subsidiary_name_expr(F.col(name_col)))
+def extract_subsidiary_names(df: DataFrame, name_col: str, out_col: str, seen: DataFrame | None = None) -> DataFrame:
+    return apply_on_distinct(df, [name_col], out_col, subsidiary_name_expr(F.col(name_col)), seen)
 
 
 # Words that mark an address part as a facility name.

@@ -1,131 +1,98 @@
-"""Ordered rule sets: the first matching rule wins, else a fallback.
-
-A rule is a record: the value it produces (a constant, or a substring replacement of
-the input), name tests that are ORed (``like`` patterns and ``eq`` names), and further
-ANDed tests (``not_like`` patterns, allowed ``city`` and ``state`` values). A rule may be
-tagged for one pipeline style only. Rules compile to one ``CASE WHEN`` chain evaluated
-on distinct keys, and the result joins back on the keys null-safely, so a chain of a
-few hundred branches runs once per distinct name rather than once per payment.
+"""Ordered rules kept in tables: the matching rule with the lowest ``rule_no`` decides.
+
+A rule has a pattern in which ``%`` stands for any text and every other character for itself,
+and may be limited to places by further columns (null: anywhere). Case and outer white space
+don't count.
+
+Values aren't tried against every rule. A rule is filed under the first characters of its longest
+fixed part, as any value that fits contains them. A value meets the rules filed under its own
+character runs, and only those patterns are tried. Each distinct value is tried once, however many
+payments carry it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class Rule:
-    result: str | None = None
-    like: tuple = ()
-    eq: tuple = ()
-    not_like: tuple = ()
-    city: tuple = ()
-    state: tuple = ()
-    replace: tuple | None = None
-    only: str | None = None
-
-
-def R(result=None, like=(), eq=(), not_like=(), city=(), state=(), replace=None, only=None):
-    """Shorthand for :class:`Rule`; single strings are accepted for lists."""
-    as_tuple = (lambda v: (v,) if isinstance(v, str) else tuple(v))
-    return Rule(result, as_tuple(like), as_tuple(eq), as_tuple(not_like), as_tuple(city),
-                as_tuple(state), replace, only)
-
-
-def sql_string(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _cmp(col_sql: str, case_sensitive: bool) -> str:
-    return col_sql if case_sensitive else f"lower({col_sql})"
-
-
-def _val(v: str, case_sensitive: bool) -> str:
-    return sql_string(v if case_sensitive else v.lower())
-
-
-def rule_condition_sql(rule: Rule, name: str, city: str | None = None, state: str | None = None,
-                       case_sensitive: bool = False) -> str:
-    """SQL condition of one rule over the named columns."""
-    n = _cmp(quote(name), case_sensitive)
-    anyof = [f"{n} LIKE {_val(p, case_sensitive)}" for p in rule.like]
-    anyof += [f"{n} = {_val(v, case_sensitive)}" for v in rule.eq]
-    parts = ["(" + " OR ".join(anyof) + ")"] if anyof else []
-    parts += [f"NOT {n} LIKE {_val(p, case_sensitive)}" for p in rule.not_like]
-    if rule.city:
-        vals = ", ".join(_val(v, case_sensitive) for v in rule.city)
-        parts.append(f"{_cmp(quote(city), case_sensitive)} IN ({vals})")
-    if rule.state:
-        vals = ", ".join(_val(v, case_sensitive) for v in rule.state)
-        parts.append(f"{_cmp(quote(state), case_sensitive)} IN ({vals})")
-    return " AND ".join(parts) if parts else "true"
-
-
-def rule_value_sql(rule: Rule, tidy_name: str) -> str:
-    """The rule's result; a rule that rewrites part of the name works on its tidied form."""
-    if rule.replace:
-        return f"replace({tidy_name}, {sql_string(rule.replace[0])}, {sql_string(rule.replace[1])})"
-    return sql_string(rule.result)
-
-
-def rules_sql(rules: list[Rule], name: str, fallback: str, city: str | None = None,
-              state: str | None = None, style: str = "v1", case_sensitive: bool = False,
-              positions: bool = False) -> str:
-    """One SQL ``CASE`` over ``rules`` in order, ending in the SQL expression ``fallback``.
-    With ``positions`` the value is the 1-based position of the first matching rule."""
-    branches = []
-    for pos, rule in enumerate(rules, start=1):
-        if rule.only and rule.only != style:
-            continue
-        value = str(pos) if positions else rule_value_sql(rule, fallback)
-        branches.append(f"WHEN {rule_condition_sql(rule, name, city, state, case_sensitive)} THEN {value}")
-    if not branches:
-        return fallback
-    return "CASE " + " ".join(branches) + f" ELSE {fallback} END"
-
-
-def compile_rules(df: DataFrame, rules: list[Rule], name: str, out_col: str, fallback: Column,
-                  city: str | None = None, state: str | None = None, style: str = "v1",
-                  case_sensitive: bool = False) -> DataFrame:
-    """Add ``out_col``: the first matching rule's value, else ``fallback``. The chain is
-    emitted as SQL text so that a few hundred branches cost one expression to build."""
-    with_fallback = df.withColumn("_rule_fallback", fallback)
-    expr = rules_sql(rules, name, "`_rule_fallback`", city, state, style, case_sensitive)
-    return with_fallback.withColumn(out_col, F.expr(expr)).drop("_rule_fallback")
-
-
-def matched_rule(df: DataFrame, rules: list[Rule], name: str, out_col: str,
-                 city: str | None = None, state: str | None = None, style: str = "v1",
-                 case_sensitive: bool = False) -> DataFrame:
-    """Add ``out_col``: the position of the first matching rule, null when none."""
-    expr = rules_sql(rules, name, "CAST(NULL AS INT)", city, state, style, case_sensitive,
-                     positions=True)
-    return df.withColumn(out_col, F.expr(expr))
-
-
-def apply_on_distinct_rows(df: DataFrame, keys: list[str], out_col: str, resolve) -> DataFrame:
-    """Run ``resolve`` (a function adding ``out_col`` to a DataFrame of the keys) once per
-    distinct key combination and join the result back null-safely."""
-    resolved = resolve(df.select(*keys).distinct())
-    renamed = resolved.select(*[F.col(k).alias(f"_k_{k}") for k in keys], out_col)
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
-
-
-def apply_on_distinct(df: DataFrame, keys: list[str], out_col: str, expr: Column) -> DataFrame:
-    """Evaluate ``expr`` (over ``keys`` only) once per distinct key combination and join
-    the result back null-safely. Distinct keys are few (names, places), and the join
-    preserves every input row exactly once."""
-    resolved = df.select(*keys).distinct().withColumn(out_col, expr)
-    renamed = resolved.select(*[F.col(k).alias(f"_k_{k}") for k in keys], out_col)
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+#: Length of the character runs under which rules are filed. Shorter fixed parts are filed whole.
+RUN = 3
+
+
+def _plain(value: Column) -> Column:
+    return F.lower(F.trim(value))
+
+
+def _filed_under(pattern: Column) -> Column:
+    parts = F.transform(F.split(pattern, "%"), lambda part: F.struct(F.length(part).alias("length"), part.alias("part")))
+    return F.substring(F.array_max(parts)["part"], 1, RUN)
+
+
+def _runs(value: Column) -> Column:
+    """All runs of up to RUN characters in ``value``, and the empty one; null without a value."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1)))
+    cut = F.flatten(F.transform(starts, lambda at: F.array(*[F.substring(value, at, n) for n in range(1, RUN + 1)])))
+    return F.array_distinct(F.concat(F.array(F.lit("")), cut))
+
+
+def matching_rules(values: DataFrame, rules: DataFrame, value: str, pattern: str, limits: dict[str, str] | None = None) -> DataFrame:
+    """Every rule that fits a row of ``values``: the row's columns with ``rule``, the whole rule.
+
+    ``limits`` names the columns of ``rules`` that limit them, with the column of ``values`` that each
+    is held against. Rows whose ``value`` is null fit no rule."""
+    fixed = _plain(F.coalesce(F.col(pattern), F.lit("%")))
+    filed = rules.select(F.struct("*").alias("rule"), _filed_under(fixed).alias("_run"),
+                         F.regexp_replace(fixed, r"([\\_])", r"\\$1").alias("_pattern"))
+    spread = values.withColumn("_value", _plain(F.col(value))).withColumn("_run", F.explode(_runs(F.col("_value"))))
+    met = spread.join(filed, "_run").where("_value LIKE _pattern")
+    for limit, held in (limits or {}).items():
+        met = met.where(F.col("rule")[limit].isNull() | (_plain(F.col("rule")[limit]) == _plain(F.col(held))))
+    return met.select(*values.columns, "rule")
+
+
+def on_same(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join in which nulls equal each other; the keys of ``left`` stay."""
+    renamed = right.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
+    return left.join(renamed, same, "left").drop(*[f"_k_{k}" for k in keys])
+
+
+def first_rules(df: DataFrame, rules: DataFrame, value: str, pattern: str, out_col: str,
+                limits: dict[str, str] | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the whole rule that decides a row, null where none fits.
+
+    ``seen`` has the same key columns and at least the values of ``df``. Give the table that they come
+    from where ``df`` takes long to compute, so that it isn't computed for its values as well."""
+    keys = [value, *(limits or {}).values()]
+    values = (df if seen is None else seen).select(*keys).where(F.col(value).isNotNull()).distinct()
+    decided = matching_rules(values, rules, value, pattern, limits).groupBy(*keys).agg(
+        F.min_by("rule", F.col("rule")["rule_no"]).alias(out_col))
+    return on_same(df, decided, keys)
+
+
+def audit_rules(payments: DataFrame, rules: DataFrame, value: str, pattern: str, limits: dict[str, str] | None = None,
+                amount: str = "amount_usd") -> DataFrame:
+    """One row per rule, also for those that fit nothing: rule_no, matched_payments, decided_payments
+    (no fitting rule comes before) and decided_spend. Payments are summed up per value first."""
+    keys = [value, *(limits or {}).values()]
+    summed = payments.groupBy(*keys).agg(F.count("*").alias("payments"), F.sum(amount).alias("spend"))
+    matched = matching_rules(summed, rules, value, pattern, limits).withColumn("rule_no", F.col("rule")["rule_no"])
+    first = matched.groupBy(*keys).agg(F.min("rule_no").alias("first_no"))
+    decided = F.col("rule_no") == F.col("first_no")
+    counts = on_same(matched, first, keys).groupBy("rule_no").agg(
+        F.sum("payments").alias("matched"), F.sum(F.when(decided, F.col("payments"))).alias("decided"),
+        F.sum(F.when(decided, F.col("spend"))).alias("spend"))
+    zero = F.lit(0)
+    return rules.select("rule_no").join(counts, "rule_no", "left").select(
+        "rule_no", F.coalesce("matched", zero).cast("bigint").alias("matched_payments"),
+        F.coalesce("decided", zero).cast("bigint").alias("decided_payments"),
+        F.coalesce("spend", zero).cast("decimal(25,2)").alias("decided_spend"))
+
+
+def apply_on_distinct(df: DataFrame, keys: list[str], out_col: str, expr: Column, seen: DataFrame | None = None) -> DataFrame:
+    """Evaluate ``expr`` (over ``keys`` only) once per distinct combination of keys and join the
+    result back, so that every input row stays exactly once. ``seen``: see :func:`first_rules`."""
+    resolved = (df if seen is None else seen).select(*keys).distinct().withColumn(out_col, expr)
+    return on_same(df, resolved, keys)

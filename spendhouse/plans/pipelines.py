@@ -1,22 +1,24 @@
 """The two pipelines end to end, the dashboard extract refresh and the full refresh.
 
-Published tables are written as new versions below the shared folder; a small
-``_current`` table per run records which version each name points to, so readers
-switch atomically and nothing is overwritten while it may be read.
+Tables are written as new versions below the shared folder and then published together (see
+``spendhouse.published``), so readers switch at once and nothing is overwritten while it
+may be read.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendhouse.operators import analytics, facts, quality
-from spendhouse.plans import stages
 from spendhouse.plans.queries import star_dimensions
 from spendhouse.plans.warehouse import Warehouse
+from spendhouse.published import Published
 from spendhouse.session import shared_dir
+from spendhouse.streaming.incremental import load_incrementally, read_sink
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -29,14 +31,10 @@ def write_counted(df: DataFrame, path: str) -> int:
 
 
 def _publish(spark: SparkSession, run_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write each table below ``run_dir`` and return (table_name, row_count, path)."""
-    rows = []
-    for name, df in tables.items():
-        path = f"{run_dir}/{name}"
-        rows.append((name, write_counted(df, path), path))
-    summary = spark.createDataFrame(rows, "table_name string, row_count long, path string")
-    summary.write.mode("overwrite").parquet(f"{run_dir}/_current")
-    return spark.read.parquet(f"{run_dir}/_current")
+    """Write each table below ``run_dir``, publish them together, and return (table_name, row_count, path)."""
+    rows = [(name, write_counted(df, f"{run_dir}/{name}"), f"{run_dir}/{name}") for name, df in tables.items()]
+    Published(spark).publish({name: path for name, _, path in rows})
+    return spark.createDataFrame(rows, "table_name string, row_count long, path string")
 
 
 def _run_dir(spark: SparkSession, pipeline: str) -> str:
@@ -49,9 +47,7 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
     built from the payments as cleaned, with their final names, places and products."""
     w = Warehouse(spark, folder, share=True)
     run_dir = _run_dir(spark, "star")
-    cleaned = stages.clean_payments_v1(stages.stage_payments_v1(w.raw), w.full_reference,
-                                       w.category_lookup, w.specialty_lookup)
-    cleaned.write.parquet(f"{run_dir}/general_payments")
+    w.fully_cleaned.write.parquet(f"{run_dir}/general_payments")
     cleaned = spark.read.parquet(f"{run_dir}/general_payments")
     w.use_cleaned(cleaned)
     fact = facts.build_payment_fact(w.cleaned, w.category_lookup, more_columns=("product_ndc",))
@@ -75,6 +71,7 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
         published[name] = spark.read.parquet(f"{run_dir}/{name}")
     checks = quality.mart_checks(published)
     checks.write.parquet(f"{run_dir}/_checks")
+    Published(spark).publish({name: f"{run_dir}/{name}" for name in published})
     return spark.read.parquet(f"{run_dir}/_checks")
 
 
@@ -94,34 +91,68 @@ def extract_tables(w: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def refresh_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the eight dashboard extracts together. The fact and recipient dimension
-    they share are written once first, so each extract reads them instead of
-    recomputing the cleaning chain."""
+def _extract_inputs(spark: SparkSession, folder: str, run_dir: str) -> Warehouse:
+    """A warehouse whose fact and recipient dimension are written once, so each extract reads them
+    instead of recomputing the cleaning chain."""
     w = Warehouse(spark, folder, share=True)
+    for name in ("payment_fact", "dim_recipient"):
+        getattr(w, name).write.parquet(f"{run_dir}/_{name}")
+        w.__dict__[name] = spark.read.parquet(f"{run_dir}/_{name}")
+    return w
+
+
+def refresh_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and publish the eight dashboard extracts together."""
+    run_dir = _run_dir(spark, "extracts")
+    return _publish(spark, run_dir, extract_tables(_extract_inputs(spark, folder, run_dir)))
+
+
+def release_extracts(w: Warehouse, run_dir: str) -> DataFrame:
+    """Publish the eight extracts if the money of the cleaned payments is accounted for, else none.
+
+    Returns extract_name, row_count and released; counts are null where nothing was released."""
+    tables = extract_tables(w)
+    if quality.money_is_complete(w.cleaned, w.payment_fact):
+        written = _publish(w.spark, run_dir, tables)
+        return written.select(F.col("table_name").alias("extract_name"), "row_count", F.lit(True).alias("released"))
+    return w.spark.createDataFrame([(name, None, False) for name in tables], "extract_name string, row_count long, released boolean")
+
+
+def release_checked_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the money first, and only then publish the extracts."""
     run_dir = _run_dir(spark, "extracts")
-    w.payment_fact.write.parquet(f"{run_dir}/_fact")
-    w.dim_recipient.write.parquet(f"{run_dir}/_dim_recipient")
-    w.__dict__["payment_fact"] = spark.read.parquet(f"{run_dir}/_fact")
-    w.__dict__["dim_recipient"] = spark.read.parquet(f"{run_dir}/_dim_recipient")
-    return _publish(spark, run_dir, extract_tables(w))
+    return release_extracts(_extract_inputs(spark, folder, run_dir), run_dir)
+
+
+def _load_name(folder: str) -> str:
+    return f"incremental_payments/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+
+
+def load_new_payments(spark: SparkSession, folder: str, afresh: bool = False) -> DataFrame:
+    """Load what ``folder`` has new since the last load, and return the whole table. ``afresh`` starts
+    an empty table, which later loads continue."""
+    published, name = Published(spark), _load_name(folder)
+    base = published.current().get(name)
+    if afresh or base is None:
+        base = _run_dir(spark, "incremental_payment_load")
+    load_incrementally(spark, f"{folder.rstrip('/')}/general_payments*.parquet", f"{base}/sink", f"{base}/checkpoint")
+    if published.current().get(name) != base:
+        published.publish({name: base})
+    return read_sink(spark, f"{base}/sink")
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild both pipelines and the extracts from raw input into fresh versions, and
-    start the incremental load's progress afresh. Earlier versions stay untouched and
-    simply stop being current."""
+    """Rebuild both pipelines and the extracts from raw input into fresh versions, and start the
+    incremental load afresh: it goes on from here. Earlier versions stop being current."""
     star = build_star(spark, folder).withColumn("pipeline", F.lit("star"))
     checks = build_marts(spark, folder)
     marts = checks.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("mart_checks").alias("table_name"), "row_count", F.lit(None).cast("string").alias("path"),
         F.lit("marts").alias("pipeline"))
     extracts = refresh_extracts(spark, folder).withColumn("pipeline", F.lit("extracts"))
-    from spendhouse.streaming.incremental import load_incrementally, read_sink
-    base = f"{shared_dir(spark)}/spendhouse/incremental_payment_load/refresh-{uuid.uuid4().hex}"
-    load_incrementally(spark, f"{folder.rstrip('/')}/general_payments*.parquet",
-                       f"{base}/sink", f"{base}/checkpoint")
-    loaded = read_sink(spark, f"{base}/sink").agg(F.count(F.lit(1)).alias("row_count")).select(
+    loaded = load_new_payments(spark, folder, afresh=True)
+    base = Published(spark).current()[_load_name(folder)]
+    loaded = loaded.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("incremental_payments").alias("table_name"), "row_count",
         F.lit(f"{base}/sink").alias("path"), F.lit("incremental").alias("pipeline"))
     return star.unionByName(marts).unionByName(extracts).unionByName(loaded)

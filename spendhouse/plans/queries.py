@@ -4,25 +4,28 @@ DataFrame; queries that publish tables write them below the shared folder named
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendhouse.functions import text as T
 from spendhouse.operators import (analytics, dimensions, entities, facts, geography, keys,
-                                  locations, mappings, quality)
+                                  locations, losses, mappings, quality)
 from spendhouse.operators import products
 from spendhouse.operators import staging
-from spendhouse.operators.staging import TYPED_COLUMNS, repair_dates
+from spendhouse.operators.city_rules import propose_city
+from spendhouse.operators.history import place_history
+from spendhouse.operators.rules import apply_on_distinct, audit_rules, first_rules
+from spendhouse.operators.staging import CORE_FIELDS, TYPED_COLUMNS, clean_payments, repair_dates
 from spendhouse.plans import stages
 from spendhouse.plans.warehouse import Warehouse
+from spendhouse.published import Published
 from spendhouse.session import new_version_dir, shared_dir
 from spendhouse.sources.raw import PRODUCT_SLOTS, land_raw_payments as _land
 
 SPECIALTY_SLOTS = [f"covered_recipient_specialty_{n}" for n in range(1, 7)]
 NAME_PARTS = ["covered_recipient_first_name", "covered_recipient_middle_name",
               "covered_recipient_last_name", "covered_recipient_name_suffix"]
+ADDRESS_LINES = ["recipient_primary_business_street_address_line1", "recipient_primary_business_street_address_line2"]
 YEAR_AND_MAKER = ["program_year", "submitting_applicable_mfr_or_gpo_name"]
 
 
@@ -49,6 +52,20 @@ def build_dim_recipient(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).dim_recipient
 
 
+def build_recipient_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and publish the recipients' periods in one place."""
+    payments = clean_payments(Warehouse(spark, folder).raw, CORE_FIELDS)
+    dated = repair_dates(payments).select(
+        staging.recipient_id().alias("recipient_id"), F.col("repaired_date").alias("date"), "record_id",
+        F.upper(T.blank_to_null(F.col("recipient_state"))).alias("state"),
+        F.substring(T.blank_to_null(F.col("recipient_zip_code")), 1, 5).alias("zip"), "amount_usd")
+    placed = dated.where("recipient_id is not null and date is not null and (state is not null or zip is not null)")
+    path = new_version_dir(spark, "recipient_history")
+    place_history(placed).write.parquet(path)
+    Published(spark).publish({"recipient_history": path})
+    return spark.read.parquet(path)
+
+
 def build_dim_payer(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).dim_payer
 
@@ -151,11 +168,25 @@ def rank_payers(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder, share=True)
     names = w.cleaned.select("record_id", "payer_name")
     rows = w.payment_fact.join(names, "record_id").where(F.col("payer_name").isNotNull())
-    rows = entities.apply_on_distinct(rows, ["payer_name"], "company",
+    rows = apply_on_distinct(rows, ["payer_name"], "company",
                                       T.clean_company_name(F.col("payer_name")))
     return analytics.rank_payers(rows, "company")
 
 
+def restated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Restated records and their money as first and as last published, per parent company."""
+    w = Warehouse(spark, folder)
+    return analytics.restated_spend(w.typed, clean_payments(w.raw, YEAR_AND_MAKER), w.company_rules)
+
+
+def hidden_product_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments per product that the first product slot alone doesn't show."""
+    names = [products.SLOT_NAME.format(n=n) for n in PRODUCT_SLOTS]
+    payments = clean_payments(Warehouse(spark, folder).raw, names)
+    return analytics.hidden_products(payments.select(
+        "amount_usd", *[T.clean_product_name(F.col(name), "v2").alias(name) for name in names]), names)
+
+
 def profile_payments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.profile_payments(Warehouse(spark, folder).cleaned)
 
@@ -218,6 +249,14 @@ def missing_from_fact(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_from_fact(w.cleaned, w.payment_fact)
 
 
+def explain_lost_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and money by outcome; records outside the fact go to the published table quarantined_payments."""
+    path = new_version_dir(spark, "quarantined_payments")
+    explained = losses.quarantine(losses.outcomes(Warehouse(spark, folder).raw), path)
+    Published(spark).publish({"quarantined_payments": path})
+    return explained
+
+
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.staging_checks(Warehouse(spark, folder).staged)
 
@@ -249,25 +288,24 @@ def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry run of the parent-company, health-system and operating-name rule sets: one row
-    per record a rule would change, with original and proposed value."""
+    """Dry run of the parent-company, health-system and city rules: one row per record that a
+    rule would change, with the rule, the original and the proposed value."""
     w = Warehouse(spark, folder)
     rows = _with_record_id(w.raw)
-    payer = entities.resolve_parent_companies(
-        rows.select("record_id", F.col("submitting_applicable_mfr_or_gpo_name").alias("original_value")),
-        "original_value", "proposed_value", "v1").withColumn("rule_set", F.lit("parent_company"))
-    hosp_rows = rows.where(F.col("covered_recipient_type").contains("Hospital")).select(
-        "record_id", F.trim("teaching_hospital_name").alias("original_value"),
-        T.title_v1(F.col("recipient_city")).alias("city"), F.trim("recipient_state").alias("state"))
-    hosp = (entities.resolve_hospital_systems(hosp_rows, "original_value", "city", "state",
-                                              "proposed_value", "v1")
-            .drop("city", "state").withColumn("rule_set", F.lit("hospital_system")))
-    sub = entities.extract_subsidiary_names(
-        rows.select("record_id", F.col("applicable_mfr_or_gpo_making_payment_name").alias("original_value")),
-        "original_value", "proposed_value").withColumn("rule_set", F.lit("subsidiary_name"))
-    out = quality.report([payer, hosp, sub])
-    return (out.where(~F.col("original_value").eqNullSafe(F.col("proposed_value")))
-            .select("record_id", "rule_set", "original_value", "proposed_value"))
+    is_hospital = F.col("covered_recipient_type").contains("Hospital")
+    places = rows.select("record_id", F.when(is_hospital, F.col("teaching_hospital_name")).alias("hospital"), "recipient_city",
+                         "recipient_state", F.col("submitting_applicable_mfr_or_gpo_name").alias("maker"),
+                         F.substring(F.trim("recipient_zip_code"), 1, 5).alias("zip"), F.coalesce("recipient_city", F.lit("")).alias("city"))
+    previews = []
+    for name, rules, value, pattern, result, limits in (
+            ("parent_company", w.company_rules, "maker", "name_pattern", "parent_company", {}),
+            ("hospital_system", w.hospital_rules, "hospital", "name_pattern", "health_system",
+             {"city": "recipient_city", "state": "recipient_state"}),
+            ("city_name", w.city_rules, "city", "city_pattern", "corrected_city", {"state": "recipient_state", "zip_code": "zip"})):
+        ruled = first_rules(places, rules, value, pattern, "rule", limits).where("rule is not null")
+        previews.append(ruled.select("record_id", F.lit(name).alias("rule_set"), F.col("rule")["rule_no"].alias("rule_no"),
+                                     F.trim(value).alias("original_value"), F.col("rule")[result].alias("proposed_value")))
+    return quality.report(previews).where(~F.col("original_value").eqNullSafe(F.col("proposed_value")))
 
 
 def step_audit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +313,7 @@ def step_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     changed the row; one aggregate counts the flags. The log is appended to the run log."""
     w = Warehouse(spark, folder)
     out = stages.stage_payments_v1(w.raw)
-    steps = stages.cleaning_steps(w.full_reference, w.category_lookup, w.specialty_lookup)
+    steps = w.cleaning_steps()
     for i, (_, step, cols) in enumerate(steps):
         stash = {f"_b{i}_{c}": F.col(c) for c in cols}
         out = step(out.withColumns(stash))
@@ -324,7 +362,9 @@ def repair_payment_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_raw_payments(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    loaded = _land(w.raw, new_version_dir(spark, "raw_general_payments"))
+    path = new_version_dir(spark, "raw_general_payments")
+    loaded = _land(w.raw, path)
+    Published(spark).publish({"raw_general_payments": path})
     return spark.range(1).select(F.lit(loaded).cast("bigint").alias("loaded_rows"))
 
 
@@ -337,13 +377,8 @@ def stage_payments_v2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_payment_load(spark: SparkSession, folder: str) -> DataFrame:
-    from spendhouse.streaming.incremental import load_incrementally, read_sink
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    base = f"{shared_dir(spark)}/spendhouse/incremental_payment_load/{digest}"
-    load_incrementally(spark, f"{folder.rstrip('/')}/general_payments*.parquet",
-                       f"{base}/sink", f"{base}/checkpoint")
-    return read_sink(spark, f"{base}/sink").select("record_id", "publication_date",
-                                                   "amount_usd", "payment_date")
+    from spendhouse.plans.pipelines import load_new_payments
+    return load_new_payments(spark, folder).select("record_id", "publication_date", "amount_usd", "payment_date")
 
 
 # ------------------------------------------------------------------------- geography
@@ -435,14 +470,10 @@ def clean_recipient_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correct_city_names(spark: SparkSession, folder: str) -> DataFrame:
-    from spendhouse.operators.city_rules import propose_city
     w = Warehouse(spark, folder)
-    rows = _with_record_id(w.raw).select(
-        "record_id", F.col("recipient_city").alias("recipient_city"),
-        F.col("recipient_state").alias("recipient_state"),
-        F.col("recipient_zip_code").alias("recipient_zip"),
-        F.col("teaching_hospital_name"))
-    return propose_city(rows, w.full_reference)
+    rows = _with_record_id(w.raw).select("record_id", "recipient_city", "recipient_state",
+                                         F.col("recipient_zip_code").alias("recipient_zip"))
+    return propose_city(rows, w.full_reference, w.city_rules)
 
 
 # ------------------------------------------------------------------------- rules
@@ -450,19 +481,44 @@ def correct_city_names(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_hospital_systems(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     rows = (w.cleaned.where(F.col("recipient_type").contains("Hospital"))
-            .select(T.expand_hospital_name(F.col("teaching_hospital_name")).alias("hospital_name"),
-                    T.clean_city(F.trim("recipient_city")).alias("city"),
-                    F.upper(F.trim("recipient_state")).alias("state")).distinct())
-    return entities.resolve_hospital_systems(rows, "hospital_name", "city", "state",
-                                             "health_system", "v1")
+            .select(F.trim("teaching_hospital_name").alias("hospital_name"), F.trim("recipient_city").alias("city"),
+                    F.trim("recipient_state").alias("state")).distinct())
+    return entities.resolve_hospital_systems(rows, w.hospital_rules, "hospital_name", "city", "state", "health_system")
 
 
 def resolve_parent_companies(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     names = w.raw.select(F.col("submitting_applicable_mfr_or_gpo_name").alias("payer_name")).where(
         F.col("payer_name").isNotNull()).distinct()
-    out = entities.resolve_parent_companies(names, "payer_name", "parent_company_v1", "v1")
-    return entities.resolve_parent_companies(out, "payer_name", "parent_company_v2", "v2")
+    out = entities.resolve_parent_companies(names, w.company_rules, "payer_name", "parent_company_v1", "v1")
+    return entities.resolve_parent_companies(out, w.company_rules, "payer_name", "parent_company_v2", "v2")
+
+
+def audit_name_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What every hospital, company and city rule matches, and what it decides."""
+    w = Warehouse(spark, folder)
+    is_hospital = F.col("recipient_type").contains("Hospital")
+    payments = w.cleaned.select(
+        "amount_usd", "payer_name", F.when(is_hospital, T.blank_to_null(F.col("teaching_hospital_name"))).alias("hospital"),
+        F.coalesce("recipient_city", F.lit("")).alias("city"), F.col("recipient_state").alias("state"),
+        F.substring(F.trim("recipient_zip_code"), 1, 5).alias("zip"))
+    audits = {
+        "hospital_system_rules": audit_rules(payments, w.hospital_rules, "hospital", "name_pattern", {"city": "city", "state": "state"}),
+        "parent_company_rules": audit_rules(payments, w.company_rules, "payer_name", "name_pattern"),
+        "city_name_rules": audit_rules(payments, w.city_rules, "city", "city_pattern", {"state": "state", "zip_code": "zip"}),
+    }
+    return quality.report([audit.select(F.lit(name).alias("rule_set"), "*") for name, audit in audits.items()])
+
+
+def parent_company_hospital_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Which parent companies pay which health systems."""
+    w = Warehouse(spark, folder)
+    payments = clean_payments(w.raw, [*CORE_FIELDS, *ADDRESS_LINES]).where(
+        (F.col("recipient_type") == "Covered Recipient Teaching Hospital") & F.col("amount_usd").isNotNull())
+    name, _ = entities.impute_hospital_name(F.col("teaching_hospital_name"), *map(F.col, ADDRESS_LINES))
+    payments = payments.select(name.alias("hospital"), F.trim("recipient_city").alias("city"), F.trim("recipient_state").alias("state"),
+                               "payer_name", "teaching_hospital_ccn", "amount_usd")
+    return analytics.system_spend(payments, w.hospital_rules, w.company_rules)
 
 
 def extract_subsidiary_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -585,9 +641,7 @@ def upsert_synonym_maps(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------------- pipelines
 
 def clean_payments_v1(spark: SparkSession, folder: str) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return stages.clean_payments_v1(stages.stage_payments_v1(w.raw), w.full_reference,
-                                    w.category_lookup, w.specialty_lookup)
+    return Warehouse(spark, folder).fully_cleaned
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -605,6 +659,11 @@ def refresh_dashboard_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_extracts(spark, folder)
 
 
+def release_checked_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    from spendhouse.plans.pipelines import release_checked_extracts as release
+    return release(spark, folder)
+
+
 def full_refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     from spendhouse.plans.pipelines import full_refresh
     return full_refresh(spark, folder)

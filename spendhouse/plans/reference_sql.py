@@ -60,12 +60,13 @@ SPEC_SLOTS = [f"covered_recipient_specialty_{n}" for n in range(1, 7)]
 
 
 def merged_v1() -> str:
-    parts = ", ".join(f"CASE WHEN TRIM({c}) <> '' THEN {c} END" for c in SPEC_SLOTS)
+    parts = ", ".join(f"CASE WHEN regexp_matches({c}, '\\S') THEN {c} END" for c in SPEC_SLOTS)
     return f"trim(concat_ws('|', {parts}), '|')"
 
 
 def leaf(x: str) -> str:
-    return f"NULLIF(TRIM(split_part(TRIM({x}), '|', -1)), '')"
+    last = f"TRIM(split_part(TRIM({x}), '|', -1))"
+    return f"CASE WHEN regexp_matches({last}, '\\S') THEN {last} END"
 
 
 def merged_v2() -> str:
@@ -666,7 +667,80 @@ FROM targets t FULL OUTER JOIN latest l ON l.map_name = t.map_name AND l.k = TRI
 
 
 # Query name -> reference SQL.
+EXPLAIN_LOST_PAYMENTS = with_(TYPED, DEDUPED) + f"""
+, all_rows AS (
+  SELECT amount_usd, CASE WHEN record_id IS NULL THEN 'no record id' ELSE 'superseded' END AS outcome, 1 AS n FROM typed
+  UNION ALL
+  SELECT amount_usd, 'superseded', -1 FROM deduped
+  UNION ALL
+  SELECT amount_usd, CASE WHEN {CORRUPT} THEN 'corrupt' WHEN amount_usd IS NULL THEN 'no amount'
+      WHEN payment_date IS NULL OR payment_date NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-14' THEN 'date outside calendar'
+      WHEN {blank_null('covered_recipient_profile_id')} IS NULL AND teaching_hospital_ccn IS NULL THEN 'no recipient'
+      WHEN subsidiary_id IS NULL THEN 'no payer' ELSE 'in fact' END, 1 FROM deduped
+)
+SELECT outcome, COALESCE(SUM(n), 0) AS row_count, COALESCE(SUM(n * amount_usd), 0) AS total_spend
+FROM (SELECT unnest(['no record id', 'superseded', 'corrupt', 'no amount', 'date outside calendar', 'no recipient',
+                     'no payer', 'in fact']) AS outcome) LEFT JOIN all_rows USING (outcome) GROUP BY outcome"""
+
+# A payment begins a new period if the recipient's previous payment day was spent elsewhere.
+BUILD_RECIPIENT_HISTORY = with_(TYPED, DEDUPED, CLEANED) + f"""
+, placed AS (
+  SELECT recipient_id, record_id, amount_usd, upper({blank_null('recipient_state')}) AS state,
+    {blank_null('recipient_zip_code')}[:5] AS zip,
+    CASE WHEN payment_date < DATE '2013-01-01' AND program_year IS NOT NULL
+      THEN CAST(try_strptime(lpad(CAST(program_year AS VARCHAR), 4, '0') || '-' || month(payment_date) || '-' || day(payment_date), '%Y-%m-%d') AS DATE)
+      ELSE payment_date END AS day
+  FROM cleaned WHERE recipient_id IS NOT NULL
+), days AS (
+  SELECT DISTINCT ON (recipient_id, day) recipient_id, day, COALESCE(state, '-') || '/' || COALESCE(zip, '-') AS place, state, zip
+  FROM placed WHERE day IS NOT NULL AND (state IS NOT NULL OR zip IS NOT NULL) ORDER BY recipient_id, day, record_id DESC
+), begun AS (
+  SELECT * FROM (SELECT *, lag(place) OVER (PARTITION BY recipient_id ORDER BY day) AS before FROM days)
+  WHERE before IS NULL OR before <> place
+), periods AS (
+  SELECT recipient_id, state, zip, day AS valid_from, lead(day) OVER (PARTITION BY recipient_id ORDER BY day) AS next FROM begun
+)
+SELECT p.recipient_id, p.state, p.zip, valid_from, CAST(next - INTERVAL 1 DAY AS DATE) AS valid_to, next IS NULL AS is_current,
+  COUNT(*) AS payments, COALESCE(SUM(amount_usd), 0) AS total_spend
+FROM periods p JOIN placed q ON p.recipient_id = q.recipient_id AND q.day >= valid_from AND (next IS NULL OR q.day < next)
+  AND (q.state IS NOT NULL OR q.zip IS NOT NULL)
+GROUP BY ALL"""
+
+HIDDEN_PRODUCT_PAYMENTS = with_(TYPED, DEDUPED, CLEANED) + f"""
+, src AS (SELECT * FROM cleaned), named AS (
+  SELECT record_id, amount_usd, product_name, MIN(product_slot) AS slot FROM {UNPIVOT}
+  WHERE product_name IS NOT NULL GROUP BY ALL
+)
+SELECT product_name, COUNT(*) AS payments, COUNT(*) FILTER (slot > 1) AS hidden_payments,
+  COUNT(*) FILTER (slot > 1) / COUNT(*) AS hidden_share, COALESCE(SUM(amount_usd) FILTER (slot > 1), 0) AS hidden_spend
+FROM named GROUP BY product_name"""
+
+
+def _rule_audit(name: str, value: str, pattern: str, limits: dict[str, str]) -> str:
+    """Every payment against every rule of the table ``name``."""
+    fits = f"lower(trim({value})) LIKE replace(lower(trim(COALESCE({pattern}, '%'))), '_', '\\_') ESCAPE '\\'" + "".join(
+        f" AND (r.{limit} IS NULL OR lower(trim(r.{limit})) = lower(trim({held})))" for limit, held in limits.items())
+    return f"""
+SELECT '{name}' AS rule_set, r.rule_no, COUNT(k) AS matched_payments, COUNT(k) FILTER (first) AS decided_payments,
+  COALESCE(SUM(amount_usd) FILTER (first), 0) AS decided_spend
+FROM {name} r LEFT JOIN (
+  SELECT r.rule_no, 1 AS k, amount_usd, r.rule_no = MIN(r.rule_no) OVER (PARTITION BY record_id) AS first
+  FROM cleaned c JOIN {name} r ON {fits}) USING (rule_no) GROUP BY r.rule_no"""
+
+
+AUDIT_NAME_RULES = with_(TYPED, DEDUPED, CLEANED) + " UNION ALL ".join([
+    _rule_audit("hospital_system_rules", f"CASE WHEN contains(recipient_type, 'Hospital') THEN {blank_null('teaching_hospital_name')} END",
+                "name_pattern", {"city": "recipient_city", "state": "recipient_state"}),
+    _rule_audit("parent_company_rules", "payer_name", "name_pattern", {}),
+    _rule_audit("city_name_rules", "COALESCE(recipient_city, '')", "city_pattern",
+                {"state": "recipient_state", "zip_code": "trim(recipient_zip_code)[:5]"})])
+
+
 REFERENCE_SQL = {
+    "explain_lost_payments": EXPLAIN_LOST_PAYMENTS,
+    "build_recipient_history": BUILD_RECIPIENT_HISTORY,
+    "hidden_product_payments": HIDDEN_PRODUCT_PAYMENTS,
+    "audit_name_rules": AUDIT_NAME_RULES,
     "typed_payments": TYPED_PAYMENTS,
     "dedup_payments": DEDUP_PAYMENTS,
     "purge_corrupt_payments": PURGE_CORRUPT_PAYMENTS,

@@ -11,14 +11,16 @@ from spendhouse.operators.dimensions import specialties_v2
 from spendhouse.operators.geography import backfill_population, standardize_by_zip
 from spendhouse.operators.mappings import apply_synonyms
 from spendhouse.operators.products import SLOT_CATEGORY, SLOT_NAME, SLOT_NDC, SLOT_TYPE
+from spendhouse.operators.rules import first_rules
 from spendhouse.operators.staging import clean_payments, staged_payments
 from spendhouse.sources.raw import PRODUCT_SLOTS
 
-# Raw location fields kept beside the staged ones so that rule steps read raw values.
+# Raw fields kept beside the staged ones so that rule steps read raw values.
 RAW_LOCATION = {
     "raw_city": "recipient_city", "raw_state": "recipient_state",
     "raw_zip_code": "recipient_zip_code", "raw_country": "recipient_country",
     "raw_province": "recipient_province", "raw_postal_code": "recipient_postal_code",
+    "raw_hospital_name": "teaching_hospital_name",
 }
 
 _COMMON_RENAMES = [
@@ -181,18 +183,25 @@ def clean_addresses(df: DataFrame) -> DataFrame:
                            for c in ("recipient_address_line1", "recipient_address_line2")})
 
 
-def clean_hospitals(df: DataFrame) -> DataFrame:
-    resolved = entities.resolve_hospital_systems(
-        df, "teaching_hospital_name", "recipient_city", "recipient_state", "_system", "v1")
+def _names_seen(raw: DataFrame) -> DataFrame:
+    """The raw fields that name rules read, under the names that staged payments have them."""
+    return raw.select(F.col("teaching_hospital_name").alias("raw_hospital_name"), F.col("recipient_city").alias("raw_city"),
+                      F.col("recipient_state").alias("raw_state"),
+                      T.blank_to_null(F.col("submitting_applicable_mfr_or_gpo_name")).alias("payer_name"),
+                      F.col("applicable_mfr_or_gpo_making_payment_name").alias("subsidiary_name"))
+
+
+def clean_hospitals(df: DataFrame, rules: DataFrame, seen: DataFrame) -> DataFrame:
+    """Hospitals that a rule knows take the name of their health system."""
+    ruled = first_rules(df, rules, "raw_hospital_name", "name_pattern", "_rule", {"city": "raw_city", "state": "raw_state"}, seen)
     is_hospital = F.coalesce(F.col("recipient_type").contains("Hospital"), F.lit(False))
-    return (resolved.withColumn("teaching_hospital_name",
-                                F.when(is_hospital, F.col("_system")).otherwise(F.col("teaching_hospital_name")))
-            .drop("_system"))
+    system = F.when(is_hospital, F.col("_rule")["health_system"])
+    return ruled.withColumn("teaching_hospital_name", F.coalesce(system, "teaching_hospital_name")).drop("_rule")
 
 
-def clean_payers(df: DataFrame) -> DataFrame:
-    out = entities.resolve_parent_companies(df, "payer_name", "_parent", "v1")
-    out = entities.extract_subsidiary_names(out, "subsidiary_name", "_subsidiary")
+def clean_payers(df: DataFrame, rules: DataFrame, seen: DataFrame) -> DataFrame:
+    out = entities.resolve_parent_companies(df, rules, "payer_name", "_parent", "v1", seen)
+    out = entities.extract_subsidiary_names(out, "subsidiary_name", "_subsidiary", seen)
     return (out.withColumns({
         "payer_name": F.col("_parent"), "subsidiary_name": F.col("_subsidiary"),
         "name_of_third_party_entity": T.clean_company_name(F.col("name_of_third_party_entity")),
@@ -224,8 +233,11 @@ def clean_specialty(df: DataFrame, specialty_lookup: DataFrame) -> DataFrame:
     return apply_synonyms(out, "recipient_specialty", specialty_lookup)
 
 
-def cleaning_steps(reference: DataFrame, category_lookup: DataFrame, specialty_lookup: DataFrame):
-    """The first pipeline's cleaning chain as (step name, function, changed columns)."""
+def cleaning_steps(raw: DataFrame, reference: DataFrame, category_lookup: DataFrame, specialty_lookup: DataFrame,
+                   hospital_rules: DataFrame, company_rules: DataFrame):
+    """The first pipeline's cleaning chain as (step name, function, changed columns). Names are
+    resolved from the ``raw`` records, so the chain isn't computed for its names as well."""
+    seen = _names_seen(raw)
     return [
         ("clean_recipient_names", clean_names,
          ["recipient_first_name", "recipient_middle_name", "recipient_last_name",
@@ -242,8 +254,8 @@ def cleaning_steps(reference: DataFrame, category_lookup: DataFrame, specialty_l
          ["recipient_city", "recipient_state", "recipient_zip", "recipient_zip_population"]),
         ("standardize_addresses", clean_addresses,
          ["recipient_address_line1", "recipient_address_line2"]),
-        ("resolve_hospital_systems", clean_hospitals, ["teaching_hospital_name"]),
-        ("resolve_payers", clean_payers,
+        ("resolve_hospital_systems", lambda d: clean_hospitals(d, hospital_rules, seen), ["teaching_hospital_name"]),
+        ("resolve_payers", lambda d: clean_payers(d, company_rules, seen),
          ["payer_name", "subsidiary_name", "name_of_third_party_entity"]),
         ("clean_product_slots", lambda d: clean_products(d, category_lookup),
          [c for c in PRODUCT_COLUMNS]),
@@ -253,12 +265,11 @@ def cleaning_steps(reference: DataFrame, category_lookup: DataFrame, specialty_l
     ]
 
 
-def clean_payments_v1(staged: DataFrame, reference: DataFrame, category_lookup: DataFrame,
-                      specialty_lookup: DataFrame) -> DataFrame:
-    """Apply the first pipeline's ordered cleaning chain to staged payments. Every step is
+def clean_payments_v1(staged: DataFrame, steps: list) -> DataFrame:
+    """Apply the ordered cleaning chain (:func:`cleaning_steps`) to staged payments. Every step is
     a projection or a join against a small lookup, so the chain compiles into few stages;
     only the distinct-name rule steps shuffle (on the names, not the payments)."""
     out = staged
-    for _, step, _ in cleaning_steps(reference, category_lookup, specialty_lookup):
+    for _, step, _ in steps:
         out = step(out)
     return out.select(*V1_COLUMNS)

@@ -143,6 +143,29 @@ class Warehouse:
         return mappings.synonym_lookup(self.table("specialty_synonyms"), "original_specialty",
                                        "standardized_specialty")
 
+    # ------------------------------------------------------------------ name rules
+    @cached_property
+    def hospital_rules(self) -> DataFrame:
+        return self.table("hospital_system_rules")
+
+    @cached_property
+    def company_rules(self) -> DataFrame:
+        return self.table("parent_company_rules")
+
+    @cached_property
+    def city_rules(self) -> DataFrame:
+        return self.table("city_name_rules")
+
+    def cleaning_steps(self) -> list:
+        """The first pipeline's cleaning chain over this folder's lookups and rules."""
+        return stages.cleaning_steps(self.raw, self.full_reference, self.category_lookup, self.specialty_lookup,
+                                     self.hospital_rules, self.company_rules)
+
+    @cached_property
+    def fully_cleaned(self) -> DataFrame:
+        """Staged payments after the whole chain."""
+        return stages.clean_payments_v1(stages.stage_payments_v1(self.raw), self.cleaning_steps())
+
     # ------------------------------------------------------------------ first-style star
     @cached_property
     def dim_recipient(self) -> DataFrame:
@@ -188,12 +211,13 @@ class Warehouse:
     @cached_property
     def dim_hospital(self) -> DataFrame:
         resolve = lambda df, name, city, state, out: entities.resolve_hospital_systems(
-            df, name, city, state, out, "v2")
+            df, self.hospital_rules, name, city, state, out, "v2")
         return dimensions.build_dim_hospital(self.staged_v2, self.zip_reference, resolve)
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return dimensions.build_dim_company(self.staged_v2, entities.resolve_parent_companies,
+        resolve = lambda df, name, out, style: entities.resolve_parent_companies(df, self.company_rules, name, out, style)
+        return dimensions.build_dim_company(self.staged_v2, resolve,
                                             entities.extract_subsidiary_names)
 
     @cached_property

@@ -9,6 +9,7 @@ from spendhouse.sources.raw import read_raw_parquet
 INPUT_TABLES = (
     "general_payments", "us_cities", "zip_patches", "category_synonyms",
     "specialty_synonyms", "synonym_updates", "demand_forecast",
+    "hospital_system_rules", "parent_company_rules", "city_name_rules",
 )
 
 

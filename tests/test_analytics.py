@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendhouse.operators import analytics, keys, quality
+from spendhouse.operators.analytics import hidden_products, restated_spend
+from spendhouse.operators.history import place_history
 
 
 def fact_of(spark, totals):
@@ -78,3 +80,35 @@ def test_relationship_check_detects_orphans_in_scope(spark):
     dup = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "k string")
     assert quality.check_unique(dup, "k").first().failures == 1
     assert quality.check_not_null(dup, "k").first().failures == 2
+
+
+def test_history_returns_to_an_earlier_place(spark):
+    # Made-up payments: places A, B, A again, with a day on which the later record decides.
+    rows = [("r", "2024-01-01", "1", "A", "1"), ("r", "2024-01-03", "2", "A", "1"), ("r", "2024-01-05", "3", "A", "1"), ("r", "2024-01-05", "4", "B", None),
+            ("r", "2024-01-09", "5", "B", None), ("r", "2024-01-10", "6", "A", "1"), ("s", "2024-02-01", "7", None, "9")]
+    payments = spark.createDataFrame(rows, "recipient_id string, date string, record_id string, state string, zip string").select(
+        "*", F.lit(2).cast("decimal(15,2)").alias("amount_usd")).withColumn("date", F.col("date").cast("date"))
+    got = [(r.recipient_id, r.state, r.zip, str(r.valid_from), str(r.valid_to), r.is_current, r.payments, int(r.total_spend))
+           for r in place_history(payments).orderBy("recipient_id", "valid_from").collect()]
+    assert got == [("r", "A", "1", "2024-01-01", "2024-01-04", False, 2, 4), ("r", "B", None, "2024-01-05", "2024-01-09", False, 3, 6),
+                   ("r", "A", "1", "2024-01-10", "None", True, 1, 2), ("s", None, "9", "2024-02-01", "None", True, 1, 2)]
+
+
+def test_hidden_products_count_each_payment_once(spark):
+    rows = [(10, "A", "B", "B"), (20, "B", "A", None), (None, None, "B", None), (5, None, None, None)]
+    df = spark.createDataFrame(rows, "amount_usd int, s1 string, s2 string, s3 string").withColumn("amount_usd", F.col("amount_usd").cast("decimal(15,2)"))
+    got = {r.product_name: (r.payments, r.hidden_payments, int(r.hidden_spend)) for r in hidden_products(df, ["s1", "s2", "s3"]).collect()}
+    assert got == {"A": (2, 1, 20), "B": (3, 2, 10)}
+
+
+def test_restated_records_compare_first_and_last_amounts(spark):
+    # Made-up versions: record 1 restated, 2 sent twice on one day, 3 restated to nothing, 4 never changed.
+    rows = [("1", "2024-01-01", 5), ("1", "2024-01-01", 7), ("1", "2024-06-01", 9), ("2", "2024-01-01", 1), ("2", "2024-01-01", 2),
+            ("3", "2024-01-01", 4), ("3", "2024-06-01", None), ("4", "2024-01-01", 3), ("4", "2024-06-01", 3)]
+    versions = spark.createDataFrame(rows, "record_id string, publication_date string, amount_usd int").withColumn(
+        "amount_usd", F.col("amount_usd").cast("decimal(15,2)"))
+    latest = versions.groupBy("record_id").agg(F.max(F.struct("publication_date", "amount_usd"))["amount_usd"].alias("amount_usd")).withColumn(
+        "payer_name", F.when(F.col("record_id") < 4, "Acme"))
+    rules = spark.createDataFrame([(1, "acme", "Acme Group")], "rule_no bigint, name_pattern string, parent_company string")
+    got = {r[0]: (r[1], r[2], int(r[3]), int(r[4])) for r in restated_spend(versions.union(versions), latest, rules).collect()}
+    assert got == {"Acme Group": (3, 2, 11, 9), None: (1, 0, 0, 0)}

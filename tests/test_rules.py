@@ -1,28 +1,56 @@
 from pyspark.sql import functions as F
 
 from spendhouse.operators import entities, locations
+from spendhouse.operators.analytics import system_spend
 from spendhouse.operators.city_rules import propose_city
 from spendhouse.plans import stages
 from tests.helpers import raw_rows
 
 
-def test_hospital_systems_use_city_and_state(spark):
-    # Made-up hospital records for the test.
-    df = spark.createDataFrame([("Mercy Hospital", "Minneapolis", "MN"), ("Mercy Hospital", "Miami", "FL"),
-                                ("Mercy Hospital", "Portland", "ME"), ("St Anne Hospital", "X", "ZZ"),
-                                ("Banner University Medical Center Phx", "Phoenix", "AZ")],
-                               "name string, city string, state string")
-    out = [r.system for r in entities.resolve_hospital_systems(df, "name", "city", "state", "system").collect()]
-    assert out == ["Allina Health", "HCA Healthcare", "Mercy Hospital", "Saint Anne Hospital",
-                   "Banner Health"]
+# Rules, hospitals and makers are made up for the tests.
+HOSPITAL_RULES = [(30, "Mercy%", None, None, "Mercy Network"), (10, "mercy hospital%", "LAKE CITY", None, "Lake Health"),
+                  (20, "%Mercy%", None, "tx", "Texas Care"), (40, "A_B%", None, None, "Underscore Health"), (50, "% \\ Co", None, None, "Slash"),
+                  (60, "3%", None, None, "Three")]
+COMPANY_RULES = [(2, "Acme%", "Late Acme"), (1, "%cme De%", "Acme Group"), (3, "Zed", "Zed & Sons")]
 
 
-def test_parent_companies_first_match_wins(spark):
-    df = spark.createDataFrame([("Covidien LP",), ("JANSSEN BIOTECH",), ("Novocure Inc",), ("Acme Corp.",)], "n string")
-    v1 = [r.p for r in entities.resolve_parent_companies(df, "n", "p", "v1").collect()]
-    assert v1 == ["Medtronic", "Johnson & Johnson", "Novo Nordisk", "Acme"]
-    v2 = [r.p for r in entities.resolve_parent_companies(df, "n", "p", "v2").collect()]
-    assert v2[-1] == "Acme Corp."
+def hospital_rules(spark):
+    return spark.createDataFrame(HOSPITAL_RULES, "rule_no bigint, name_pattern string, city string, state string, health_system string")
+
+
+def company_rules(spark):
+    return spark.createDataFrame(COMPANY_RULES, "rule_no bigint, name_pattern string, parent_company string")
+
+
+def test_first_fitting_hospital_rule_decides(spark):
+    cases = {("Mercy Hospital", "Lake City", "TX"): "Lake Health", ("Old Mercy", None, "TX"): "Texas Care",
+             ("MERCY WEST", "Lake City", "MO"): "Mercy Network", ("Old Mercy", "X", None): "Old Mercy", ("A_B One", None, None): "Underscore Health",
+             ("AXB One", None, None): "Axb One", ("Any \\ Co", None, None): "Slash", ("3", None, None): "Three", ("ST ANNE HOSPITAL", "X", "ZZ"): "Saint Anne Hospital",
+             (None, "Lake City", "TX"): None}
+    df = spark.createDataFrame(list(cases) * 2, "name string, city string, state string")
+    out = entities.resolve_hospital_systems(df, hospital_rules(spark), "name", "city", "state", "system").collect()
+    assert len(out) == 2 * len(cases)
+    assert {tuple(r)[:3]: r.system for r in out} == cases
+
+
+def test_first_fitting_company_rule_decides(spark):
+    df = spark.createDataFrame([("ACME DEVICES",), ("Acme Labs Inc",), ("Zed",), ("Zedd Corp.",), (None,)], "n string")
+    out = {r.n: r.p for r in entities.resolve_parent_companies(df, company_rules(spark), "n", "p", "v1").collect()}
+    assert out == {"ACME DEVICES": "Acme Group", "Acme Labs Inc": "Late Acme", "Zed": "Zed & Sons", "Zedd Corp.": "Zedd", None: None}
+    v2 = entities.resolve_parent_companies(df.limit(4), company_rules(spark), "n", "p", "v2").where("n = 'Zedd Corp.'").first()
+    assert v2.p == "Zedd Corp."
+
+
+def test_system_spend_groups_by_both_names(spark):
+    payments = spark.createDataFrame(
+        [("Mercy A", "X", "MO", "Zed", "1", 10), ("Mercy B", "X", "MO", "zed", "2", 20), ("Mercy B", "Y", "MO", "Other Inc", "2", 70),
+         (None, None, None, None, None, 5), ("Void", "X", "MO", "Zed", "3", 5), ("Void", "X", "MO", "Zed", "3", -5)],
+        "hospital string, city string, state string, payer_name string, teaching_hospital_ccn string, amount_usd int").withColumn(
+        "amount_usd", F.col("amount_usd").cast("decimal(15,2)"))
+    rows = {(r.health_system, r.parent_company): (int(r.total_spend), r.payments, r.hospitals, r.system_share)
+            for r in system_spend(payments, hospital_rules(spark), company_rules(spark)).collect()}
+    assert rows == {("Mercy Network", "Zed & Sons"): (30, 2, 2, 0.3), ("Mercy Network", "Other"): (70, 1, 1, 0.7),
+                    (None, None): (5, 1, 0, 1.0), ("Void", "Zed & Sons"): (0, 2, 1, None)}
 
 
 def test_subsidiary_names(spark):
@@ -71,13 +99,11 @@ def test_city_proposals_come_from_the_zip(spark):
                                   ("4", "LAKE HTS", "XX", None), ("5", "ELSEWHERE", "XX", "11111"), ("6", None, None, None)],
                                  "record_id string, recipient_city string, recipient_state string, recipient_zip string")
     zips = spark.createDataFrame([("11111", "Axwenlin")], "zip_code string, city string")
-    out = {r.record_id: r.proposed_city for r in propose_city(rows, zips).collect()}
-    assert out == {"1": "Axwenlin", "2": None, "3": "Axwenlin", "4": "Lake Heights", "5": None, "6": None}
-
-
-def test_upper_case_hospital_names_are_resolved(spark):
-    df = spark.createDataFrame([("ST ANNE HOSPITAL", "X", "ZZ")], "name string, city string, state string")
-    assert entities.resolve_hospital_systems(df, "name", "city", "state", "system").first().system == "Saint Anne Hospital"
+    rules = spark.createDataFrame([(2, "ELSE%", None, None, "Late"), (1, None, "xx", "11111", "By Place"), (3, None, "YY", None, "Nowhere")],
+                                  "rule_no bigint, city_pattern string, state string, zip_code string, corrected_city string")
+    propose = lambda r: {p.record_id: p.proposed_city for p in propose_city(rows, zips, r).collect()}
+    assert propose(rules.limit(0)) == {"1": "Axwenlin", "2": None, "3": "Axwenlin", "4": "Lake Heights", "5": None, "6": None}
+    assert propose(rules) == {"1": "By Place", "2": "By Place", "3": "By Place", "4": "Lake Heights", "5": "By Place", "6": None}
 
 
 def test_impute_hospital_name_never_overwrites(spark):
