@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendhouse.llm import bloom
 from spendhouse.llm.tables import stored
 from spendhouse.operators.keys import dense_number
 
@@ -94,6 +95,17 @@ def _rare_words(words: DataFrame, index: DataFrame) -> DataFrame:
                           two["offset"].alias("offset_2"), two["term"].alias("term_2")).distinct()
 
 
+def _postings_for(index: DataFrame, wanted: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of ``terms`` (term) in documents of ``wanted`` (doc), and few others.
+
+    This only spares most postings the shuffle; the join that follows decides. ``terms`` are words of
+    the items, so there are far fewer of them than postings."""
+    docs = wanted.select(F.col("doc").alias("key")).distinct()
+    likely = bloom.build(docs, max(docs.count(), 1), 0.03)
+    return index.join(terms.select("term").distinct(), "term", "left_semi").where(
+        bloom.might_hold(F.col("doc"), likely)).select("doc", "term", "at")
+
+
 def phrase_matches(index: DataFrame, words: DataFrame) -> DataFrame:
     """Where runs of item words occur: doc, item, at (the first word's place) and size, the number
     of words, written to the shared folder."""
@@ -103,12 +115,13 @@ def phrase_matches(index: DataFrame, words: DataFrame) -> DataFrame:
     starts = stored(starts.distinct(), "possible_starts")
     second = starts.where("term_2 is not null").select("entry", "doc", "start", F.col("term_2").alias("term"),
                                                        (F.col("start") + F.col("offset_2")).alias("at"))
-    likely = postings.join(second, ["doc", "term", "at"]).select("entry", "doc", "start").union(
+    near = _postings_for(index, second, rare.select(F.col("term_2").alias("term")))
+    likely = near.join(second, ["doc", "term", "at"]).select("entry", "doc", "start").union(
         starts.where("term_2 is null").select("entry", "doc", "start"))
     likely = stored(likely.distinct(), "likely_starts")
     texts = words.select("entry", "item", F.col("size").alias("item_size"), "term", "offset")
     wanted = stored(likely.join(texts, "entry").withColumn("at", F.col("start") + F.col("offset")), "wanted_words")
-    found = wanted.join(postings, ["doc", "term", "at"])
+    found = wanted.join(_postings_for(index, likely, words), ["doc", "term", "at"])
     # Words of one run have the same difference between their offset and their rank.
     rank = F.row_number().over(Window.partitionBy("entry", "doc", "start").orderBy("offset"))
     runs = found.withColumn("run", F.col("offset") - rank).groupBy("entry", "doc", "start", "run").agg(
@@ -129,7 +142,8 @@ def near_matches(index: DataFrame, words: DataFrame, terms: int = NEAR_TERMS, wi
     block = F.floor(F.col("anchor") / within)
     wanted = stored(anchors.join(ranked.where("rank > 1").select("entry", "term"), "entry").withColumn(
         "block", F.explode(F.array(block - 1, block, block + 1))), "wanted_blocks")
-    close = wanted.join(postings.withColumn("block", F.floor(F.col("at") / within)), ["doc", "term", "block"]).where(
+    nearby = _postings_for(index, wanted, ranked).withColumn("block", F.floor(F.col("at") / within))
+    close = wanted.join(nearby, ["doc", "term", "block"]).where(
         F.abs(F.col("at") - F.col("anchor")) <= within)
     found = close.groupBy("entry", "item", "doc", "anchor").agg(F.count_distinct("term").alias("found"))
     needed = ranked.groupBy("entry").agg((F.count("*") - 1).alias("needed"))
