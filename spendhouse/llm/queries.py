@@ -3,8 +3,8 @@
 They read ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
 ``pages`` (page_id, url), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 Most return one row for each input row; the mixture repeats and leaves out documents by design,
-whitening gives a row per component, and the search one per item and rank. Tokenizer files come from the folder that the
-environment variable TOKENIZER_DIR names."""
+whitening gives a row per component, and the search one per item and rank. Tokenizer files come
+from the folder that the environment variable TOKENIZER_DIR names."""
 
 from __future__ import annotations
 
