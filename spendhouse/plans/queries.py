@@ -15,6 +15,7 @@ from spendhouse.operators import staging
 from spendhouse.operators.city_rules import propose_city
 from spendhouse.operators.history import place_history
 from spendhouse.operators.rules import apply_on_distinct, audit_rules, first_rules
+from spendhouse.operators.spelling import match_cities
 from spendhouse.operators.staging import CORE_FIELDS, TYPED_COLUMNS, clean_payments, repair_dates
 from spendhouse.plans import stages
 from spendhouse.plans.warehouse import Warehouse
@@ -476,6 +477,15 @@ def correct_city_names(spark: SparkSession, folder: str) -> DataFrame:
     return propose_city(rows, w.full_reference, w.city_rules)
 
 
+def match_misspelled_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely city of every recipient place in the United States that the city lookup lacks."""
+    w = Warehouse(spark, folder)
+    places = w.raw.where(F.trim("recipient_country") == "United States").select(
+        F.upper(T.clean_city(T.blank_to_null(F.col("recipient_city")))).alias("city_upper"),
+        F.upper(T.blank_to_null(F.col("recipient_state"))).alias("state_upper")).where("city_upper is not null and state_upper is not null")
+    return match_cities(places.groupBy("city_upper", "state_upper").agg(F.count("*").alias("payments")), w.city_lookup)
+
+
 # ------------------------------------------------------------------------- rules
 
 def resolve_hospital_systems(spark: SparkSession, folder: str) -> DataFrame:

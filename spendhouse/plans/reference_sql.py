@@ -735,12 +735,29 @@ AUDIT_NAME_RULES = with_(TYPED, DEDUPED, CLEANED) + " UNION ALL ".join([
     _rule_audit("city_name_rules", "COALESCE(recipient_city, '')", "city_pattern",
                 {"state": "recipient_state", "zip_code": "trim(recipient_zip_code)[:5]"})])
 
+# Every unknown place against all cities of its state.
+MATCH_MISSPELLED_CITIES = with_(CITIES, ZIP_REF, CITY_LOOKUP) + f"""
+, places AS (
+  SELECT upper({_city_clean('recipient_city')}) AS city_upper, upper(TRIM(recipient_state)) AS state_upper, COUNT(*) AS payments
+  FROM general_payments WHERE TRIM(recipient_country) = 'United States' AND TRIM(recipient_city) <> '' AND TRIM(recipient_state) <> ''
+  GROUP BY 1, 2
+), unknown AS (SELECT * FROM places ANTI JOIN city_lookup USING (city_upper, state_upper)
+), near AS (
+  SELECT DISTINCT ON (u.city_upper, u.state_upper) u.city_upper, u.state_upper, c.city AS matched_city,
+    levenshtein(u.city_upper, c.city_upper) AS distance
+  FROM unknown u JOIN city_lookup c ON u.state_upper = c.state_upper
+    AND levenshtein(u.city_upper, c.city_upper) <= CASE WHEN length(u.city_upper) <= 6 THEN 1 ELSE 2 END
+  ORDER BY u.city_upper, u.state_upper, distance, c.population DESC NULLS LAST, c.city_upper
+)
+SELECT city_upper, state_upper, matched_city, distance, payments FROM unknown LEFT JOIN near USING (city_upper, state_upper)"""
+
 
 REFERENCE_SQL = {
     "explain_lost_payments": EXPLAIN_LOST_PAYMENTS,
     "build_recipient_history": BUILD_RECIPIENT_HISTORY,
     "hidden_product_payments": HIDDEN_PRODUCT_PAYMENTS,
     "audit_name_rules": AUDIT_NAME_RULES,
+    "match_misspelled_cities": MATCH_MISSPELLED_CITIES,
     "typed_payments": TYPED_PAYMENTS,
     "dedup_payments": DEDUP_PAYMENTS,
     "purge_corrupt_payments": PURGE_CORRUPT_PAYMENTS,
