@@ -18,6 +18,7 @@ from spendhouse.operators.rules import apply_on_distinct, audit_rules, first_rul
 from spendhouse.operators.spelling import match_cities
 from spendhouse.operators.staging import CORE_FIELDS, TYPED_COLUMNS, clean_payments, repair_dates
 from spendhouse.plans import stages
+from spendhouse.plans.growing_star import compare_loads, load_delivery
 from spendhouse.plans.warehouse import Warehouse
 from spendhouse.published import Published
 from spendhouse.session import new_version_dir, shared_dir
@@ -206,6 +207,19 @@ def build_payment_fact(spark: SparkSession, folder: str) -> DataFrame:
     return fact
 
 
+def extend_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Start a star with the payments of program year 2023, load all others into it, and report what
+    the second load did to each dimension. The star stays published for readers and later loads."""
+    w = Warehouse(spark, folder, share=True)
+    fact = _write_and_read(facts.build_payment_fact(w.cleaned, w.category_lookup, more_columns=("program_year",)),
+                           "payment_fact_natural")
+    recipients = {"recipient": _write_and_read(w.dim_recipient, "dim_recipient_natural")}
+    early = F.col("program_year").eqNullSafe(F.lit(2023))
+    before = load_delivery(fact.where(early), recipients, afresh=True)
+    after = load_delivery(fact.where(~early), recipients)
+    return compare_loads(spark, before, after)
+
+
 def build_product_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(Warehouse(spark, folder).product_fact, "fct_payments")
 

@@ -495,6 +495,18 @@ BUILD_DIM_RECIPIENT = with_(*_STAR[:-1]) + "SELECT * FROM dim_recipient"
 
 BUILD_PAYMENT_FACT = with_(TYPED, DEDUPED, CLEANED, PAYMENT_FACT) + "SELECT * FROM fact"
 
+_STAR_MEMBERS = {"recipient": "recipient_id", "payer": "payer_id",
+                 "product": "product_name, product_category, product_type", "nature": "payment_nature"}
+
+EXTEND_STAR_SCHEMA = with_(TYPED, DEDUPED, CLEANED, PAYMENT_FACT) + """
+, loads AS (SELECT f.*, c.program_year IS NOT DISTINCT FROM 2023 AS early FROM fact f JOIN cleaned c USING (record_id))
+""" + " UNION ALL ".join(f"""
+SELECT '{name}' AS dimension, COUNT(*) FILTER (early > 0) AS first_members, COUNT(*) FILTER (early = 0) AS new_members,
+  CAST(0 AS BIGINT) AS moved_keys, CAST(COALESCE(SUM(late) FILTER (early > 0), 0) AS BIGINT) AS reused_rows
+FROM (SELECT COUNT(*) FILTER (early) AS early, COUNT(*) FILTER (NOT early) AS late FROM loads
+      {"WHERE concat_ws('|', " + columns + ") NOT IN ('Unknown', 'Unknown|Unknown|Unknown')" if name in ("product", "nature") else ""}
+      GROUP BY {columns})""" for name, columns in _STAR_MEMBERS.items())
+
 MISSING_FROM_FACT = with_(TYPED, DEDUPED, CLEANED, PAYMENT_FACT) + """
 SELECT COUNT(*) AS missing_rows, CAST(COALESCE(SUM(amount_usd), 0) AS DECIMAL(25,2)) AS missing_value
 FROM cleaned WHERE record_id NOT IN (SELECT record_id FROM fact)"""
@@ -793,6 +805,7 @@ REFERENCE_SQL = {
     "staging_checks": STAGING_CHECKS,
     "build_dim_recipient": BUILD_DIM_RECIPIENT,
     "build_payment_fact": BUILD_PAYMENT_FACT,
+    "extend_star_schema": EXTEND_STAR_SCHEMA,
     "missing_from_fact": MISSING_FROM_FACT,
     "reconcile_stages": RECONCILE_STAGES,
     "build_product_fact": BUILD_PRODUCT_FACT,
