@@ -125,7 +125,7 @@ def release_checked_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_name(folder: str) -> str:
-    return f"incremental_payments/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+    return f"payments_by_record/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
 
 
 def load_new_payments(spark: SparkSession, folder: str, afresh: bool = False) -> DataFrame:
