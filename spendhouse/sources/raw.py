@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,21 +70,52 @@ def schema_from_fields(fields: list[dict]) -> T.StructType:
     return T.StructType(out)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text: file, at (where the block that holds the record's first line
+    begins in the file), number (of that line within the block) and record. Blank lines are left out.
+
+    Many tasks share a file, although quoted values may hold line breaks: Spark deals out lines by
+    blocks of the file. A line with an odd number of quotes opens or closes a value that spans
+    lines. Such lines are counted per block and summed along the file, which tells for every line
+    whether it begins inside a value, wherever blocks are cut. Only the lines of such values are then
+    brought together. The text is shuffled once. Quotes must stand in quoted values only, doubled, as
+    in RFC 4180. Where a file's first line ends with carriage return and line feed, all such pairs in
+    the file count as one line break."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("order"), F.col("value").alias("record"), (quotes % 2).alias("turn"))
+    before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "at").agg(
+        F.sum("turn").alias("turns"), F.min_by(F.col("record").endswith("\r"), "order").alias("returns")).select(
+        "file", "at", F.coalesce(F.sum("turns").over(before), F.lit(0)).alias("turns_before"),
+        F.first("returns").over(Window.partitionBy("file").orderBy("at")).alias("returns"))
+    block = Window.partitionBy("file", "at").orderBy("order")
+    so_far = F.sum("turn").over(block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("turn")
+    lines = lines.select("file", "at", "record", "turn", so_far.alias("turns"), F.row_number().over(block).alias("number"))
+    lines = lines.join(blocks, ["file", "at"]).withColumns({
+        "turns": F.col("turns") + F.col("turns_before"),
+        "record": F.when(F.col("returns") & F.col("record").endswith("\r"), F.left("record", F.length("record") - 1))
+        .otherwise(F.col("record"))})
+    # The lines from an opening (an even number of turns before it) to its closing make up one record.
+    whole = (F.col("turns") % 2 == 0) & (F.col("turn") == 0)
+    spanning = lines.where(~whole).groupBy("file", F.floor(F.col("turns") / 2)).agg(
+        F.sort_array(F.collect_list(F.struct("at", "number", "record"))).alias("lines"))
+    records = lines.where(whole).select("file", "at", "number", "record").unionByName(spanning.select(
+        "file", F.col("lines")[0]["at"].alias("at"), F.col("lines")[0]["number"].alias("number"),
+        F.array_join("lines.record", "\n").alias("record")))
+    return records.where("record != ''")
+
+
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Read comma-separated, double-quoted records by position into ``schema``.
 
-    One header row is skipped, types are never inferred, and a quoted value may hold
-    line breaks. Multi-line parsing makes each file a single task, so land large
-    deliveries once as Parquet (:func:`land_raw_payments`) and read that afterwards.
-    """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("enforceSchema", True)
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    The header in the first line of each file is skipped, types are never inferred, and a quoted value
+    may hold line breaks. Large files are read by many tasks (see :func:`csv_records`)."""
+    records = csv_records(spark, path).where("NOT (at = 0 AND number = 1)")
+    fields = F.from_csv("record", schema.simpleString()[len("struct<"):-1].replace(":", " "),
+                        {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "mode": "PERMISSIVE"})
+    return records.select(fields.alias("fields")).select("fields.*")
 
 
 def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:

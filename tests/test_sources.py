@@ -2,7 +2,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendhouse.operators.mappings import append_new, upsert_mapping
 from spendhouse.sources.raw import RAW_COLUMNS, land_raw_payments, read_raw_csv, schema_from_fields
@@ -29,6 +31,27 @@ def test_csv_keeps_quoted_newlines_and_doubled_quotes(spark):
     assert land_raw_payments(df, os.path.join(folder, "landed")) == 3
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_blocks_may_be_cut_anywhere(spark, tmp_path, end):
+    """Files cut into blocks of any size give the rows that one task reads from each whole file."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "note", "more")])
+    notes = ["plain", "", '"a, b"', f'"two{end}lines"', f'"{end}{end}"', '"say ""yes"""', f'"""{end}"","', '""', "é" * 30,
+             f'"x{end}""quoted"" line{end}' + "long " * 40 + '"']
+    for part in range(2):
+        rows = [f"{part}{n},{note},{notes[(n * 7 + part) % 10]}" for n, note in enumerate(notes * 3)]
+        (tmp_path / f"{part}.csv").write_bytes(end.join(["id,note,more", *rows[:9], "", *rows[9:]]).encode() + end.encode() * part)
+    whole = spark.read.schema(schema).csv(str(tmp_path), header=True, multiLine=True, quote='"', escape='"')
+    want = sorted(map(str, whole.collect()))
+    assert len(want) == 60
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (17, 64, 301, 100000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(map(str, read_raw_csv(spark, str(tmp_path), schema).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_schema_from_json_fields():
     schema = schema_from_fields([{"name": "a", "type": "STRING", "mode": "NULLABLE"},
                                  {"name": "b", "type": "STRING", "mode": "REQUIRED"}])
