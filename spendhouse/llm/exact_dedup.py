@@ -33,15 +33,17 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _best_first(length: str, doc_id: str) -> Column:
     """Sorts the row that stays first: longest original, smallest id, null ids last."""
-    return F.struct(-F.col(length), F.col(doc_id).isNull(), F.col(doc_id))
+    return F.struct((-F.col(length)).alias("minus_length"), F.col(doc_id).isNull(), F.col(doc_id))
 
 
 def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per distinct text: hash, text_sha256, keep_id and group_size."""
+    """One row per distinct text: hash, text_sha256, group_size, and of the row that stays keep_id and
+    keep_length (code points of its original text)."""
     by_text = _keyed(docs, doc_id, text).groupBy("hash", "bare").agg(
         F.min(_best_first("length", "doc_id")).alias("best"), F.count("*").alias("group_size"))
     return by_text.select("hash", F.sha2("bare", 256).alias("text_sha256"),
-                          F.col("best.doc_id").alias("keep_id"), "group_size")
+                          F.col("best.doc_id").alias("keep_id"), (-F.col("best.minus_length")).alias("keep_length"),
+                          "group_size")
 
 
 def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -56,8 +58,10 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, in the columns they came with."""
-    groups = copy_groups(docs, doc_id, text).select(F.col("hash").alias("_hash"), F.col("keep_id").alias("_keep_id"))
-    keyed = docs.withColumn("_hash", F.md5(bare(text)))
-    stays = keyed.join(groups, (keyed["_hash"] == groups["_hash"])
-                       & keyed[doc_id].eqNullSafe(groups["_keep_id"]), "left_semi")
-    return stays.dropDuplicates(["_hash", doc_id]).select(*[f"`{c}`" for c in docs.columns])
+    groups = copy_groups(docs, doc_id, text).withColumnRenamed("hash", "keep_hash")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"), F.md5(bare(text)).alias("hash"),
+                        F.length(F.coalesce(F.col(text), F.lit(""))).alias("length"))
+    # Rows may share an id, so the length tells which of them stays.
+    stays = keyed.join(groups, (F.col("hash") == F.col("keep_hash")) & (F.col("length") == F.col("keep_length"))
+                       & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
+    return stays.dropDuplicates(["hash", "doc_id"]).select("row.*")

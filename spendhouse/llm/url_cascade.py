@@ -1,8 +1,8 @@
 """URL rules decided by a cascade of Bloom filters.
 
 Rules name a host and the start of a path, and cover the host's subdomains. A URL so has a
-small set of candidate keys: each suffix of its host with each rule length's start of its
-path. Whether a key is listed is answered by a cascade of filters. The first encodes the
+small set of candidate keys: each suffix of its host that has as many labels as some rule's host, with
+each rule length's start of its path. Whether a key is listed is answered by a cascade of filters. The first encodes the
 listed keys. The second encodes those unlisted keys of the corpus that the first lets
 through by mistake, the third the listed keys that the second lets through, and so on until
 no mistake is left. Because the mistakes are taken from all keys that the corpus holds, the
@@ -61,13 +61,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def _candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Every suffix of the host with every start of the path that has a rule's length."""
-    labels = F.split(host, r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]),
-                      lambda s: s.isNotNull())
+def _candidate_keys(host: Column, path: Column, label_counts: list[int], path_lengths: list[int]) -> Column:
+    """Every suffix of the host and start of the path that are as long as some rule's."""
+    suffixes = F.array_compact(F.array(*[
+        F.when(F.size(F.split(host, r"\.")) >= n, F.substring_index(host, ".", -n)) for n in label_counts]))
+    starts = F.array_compact(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]))
     keys = F.flatten(F.transform(suffixes, lambda s: F.transform(starts, lambda p: F.concat(s, p))))
     return F.when(host != "", keys).otherwise(F.array().cast("array<string>"))
 
@@ -84,11 +82,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow",
 
     ``rules`` has (host, path, action); the longest rule that fits decides, and of equally
     long ones the one with the longer host. ``otherwise`` is the verdict where none fits."""
-    keyed_rules = rules.select(F.concat("host", "path").alias("key"), "action", F.length("path").alias("path_length"))
-    lengths = sorted(r[0] for r in keyed_rules.select("path_length").distinct().collect())
+    keyed_rules = rules.select(F.concat("host", "path").alias("key"), "action", F.length("path").alias("path_length"),
+                               F.size(F.split("host", r"\.")).alias("labels"))
+    # Both lists are as short as the rules' hosts and paths are long.
+    lengths, label_counts = (sorted(r[0] for r in keyed_rules.select(c).distinct().collect()) for c in ("path_length", "labels"))
     host, path = split_url(F.col(url))
     parts = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
-    parts = parts.withColumn("keys", _candidate_keys(F.col("host"), F.col("path"), lengths or [0]))
+    parts = parts.withColumn("keys", _candidate_keys(F.col("host"), F.col("path"), label_counts or [1], lengths or [0]))
     universe = parts.select(F.explode("keys").alias("key"))
     actions = [r[0] for r in keyed_rules.select("action").distinct().orderBy("action").collect()]
     cascades = {action: build_cascade(keyed_rules.where(F.col("action") == action), universe) for action in actions}

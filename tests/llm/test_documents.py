@@ -126,6 +126,13 @@ def test_large_families_lose_no_link(spark, monkeypatch):
     assert as_rows(ngram_join.classes(table(spark, rows))) == classes_by_brute_force(rows)
 
 
+def test_the_longest_of_equal_texts_stays_among_rows_of_one_id(spark):
+    rows = [(1, "ab", "x"), (1, "a b", "y"), (1, "a    b", "z"), (1, "a    b", "z"), (None, "c", "u"), (None, " c ", "v"), (2, None, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hash string")
+    assert {tuple(r) for r in exact_dedup.drop_copies(docs).collect()} == {(1, "a    b", "z"), (None, " c ", "v"), (2, None, "w")}
+    assert exact_dedup.drop_copies(docs).count() == 3
+
+
 def test_one_of_each_class_stays(spark):
     rows = [r for r in near_copies() if r[0] is not None and r[0] < 48]
     left = ngram_join.keep_one_of_each_class(table(spark, rows))

@@ -36,6 +36,17 @@ def test_verdicts_by_filters_and_by_join(spark, monkeypatch, limit):
     assert {r["verdict"] for r in url_cascade.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_hosts_of_many_labels(spark):
+    """The work for a URL depends on the rules, not on the number of labels in its host."""
+    rules = spark.createDataFrame([("net", "/", "block"), ("b.example.net", "/", "allow")], "host string, path string, action string")
+    long = "http://" + "a." * 20000
+    pages = spark.createDataFrame([(1, long + "b.example.net/x"), (2, long + "net/"), (3, long + "org/"), (4, "http://net/"), (5, "http://xnet/")],
+                                  "page_id long, url string")
+    found = url_cascade.judge_urls(pages, rules, otherwise="allow").select("page_id", "rule", "verdict").collect()
+    assert sorted(map(tuple, found), key=lambda row: row[0]) == [
+        (1, "b.example.net/", "allow"), (2, "net/", "block"), (3, None, "allow"), (4, "net/", "block"), (5, None, "allow")]
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(20000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = universe.where("key like '%7'")
