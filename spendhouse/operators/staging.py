@@ -102,6 +102,10 @@ CORE_FIELDS = [
 VERSION_TIE_BREAKERS = CORE_FIELDS + [c for c in RAW_COLUMNS if c not in ("record_id", *CORE_FIELDS)]
 
 
+#: Bits that mark re-sent ids: 2 MB, which tell a few million of them from the others.
+RESENT_MARKS = 1 << 24
+
+
 def tie_breakers_for(fields: list[str]) -> list[str]:
     """The shortest start of :data:`VERSION_TIE_BREAKERS` that holds all raw ``fields``."""
     return VERSION_TIE_BREAKERS[:max((VERSION_TIE_BREAKERS.index(f) + 1 for f in fields), default=0)]
@@ -111,7 +115,8 @@ def dedup_payments(typed: DataFrame, fields: list[str] = VERSION_TIE_BREAKERS) -
     """One row per non-null record_id: the latest published version of a re-sent record,
     with ``copies`` counting every input row of that id.
 
-    One shuffle on record_id; the window keeps the top row per id. Name in ``fields`` the raw
+    Few records are re-sent, so only rows that may share their id are shuffled (see
+    :func:`resent_marks`); the window keeps the top row per id. Name in ``fields`` the raw
     fields that are read afterwards, beside dates and amount: the scan and the shuffle then
     carry little more than those, as versions are told apart by no others.
     """
@@ -121,11 +126,27 @@ def dedup_payments(typed: DataFrame, fields: list[str] = VERSION_TIE_BREAKERS) -
            if tie_breakers else [])
     w = Window.partitionBy("record_id")
     ordered = w.orderBy(*latest_version_order(), *tie)
-    return (typed.where(F.col("record_id").isNotNull())
-            .withColumn("copies", F.count(F.lit(1)).over(w))
-            .withColumn("_version", F.row_number().over(ordered))
-            .where(F.col("_version") == 1)
-            .drop("_version"))
+    payments = typed.where(F.col("record_id").isNotNull())
+    marks, is_marked = resent_marks(payments)
+    latest = (payments.join(marks, is_marked, "left_semi")
+              .withColumn("copies", F.count(F.lit(1)).over(w))
+              .withColumn("_version", F.row_number().over(ordered))
+              .where(F.col("_version") == 1)
+              .drop("_version"))
+    return latest.unionByName(payments.join(marks, is_marked, "left_anti").withColumn("copies", F.lit(1).cast("bigint")))
+
+
+def resent_marks(payments: DataFrame) -> tuple[DataFrame, Column]:
+    """A small table to join with, and the condition that holds for every row whose record_id another row has too.
+
+    Ids found more than once set one of :data:`RESENT_MARKS` bits each, by their hash. The bits are
+    broadcast, 64 to a row, so their size is bounded. An id whose bit another one set is marked as well."""
+    mark = F.pmod(F.xxhash64("record_id"), F.lit(RESENT_MARKS))
+    word, bit = F.shiftright(mark, 6), (mark % 64).cast("int")
+    repeated = payments.groupBy("record_id").count().where("count > 1")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    marks = repeated.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    return F.broadcast(marks), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
 
 
 def corrupt_record(payer_pattern: str = r"^[0-9]+$") -> Column:

@@ -53,3 +53,16 @@ def test_dedup_survives_repartitioning(spark):
     b = sorted(staging.dedup_payments(staging.type_payments(raw.repartition(5))).select(
         "record_id", "amount_usd").collect())
     assert a == b
+
+
+def test_dedup_shuffles_only_resent_records(spark, monkeypatch):
+    raw = raw_rows(spark, [{"record_id": str(i % 40), "total_amount_of_payment_usdollars": str(i)} for i in range(43)])
+    typed = staging.type_payments(raw)
+    marks, is_marked = staging.resent_marks(typed)
+    assert sorted(r.record_id for r in typed.join(marks, is_marked, "left_semi").collect()) == ["0", "0", "1", "1", "2", "2"]
+    # With so few marks most ids share one, which must change nothing.
+    expected = sorted((str(i), 40 + i if i < 3 else i, 2 if i < 3 else 1) for i in range(40))
+    for n in (staging.RESENT_MARKS, 64, 1):
+        monkeypatch.setattr(staging, "RESENT_MARKS", n)
+        kept = staging.dedup_payments(typed).select("record_id", "amount_usd", "copies").collect()
+        assert sorted((r.record_id, int(r.amount_usd), r.copies) for r in kept) == expected
