@@ -15,3 +15,14 @@ def test_range_index_is_monotone(spark, values):
     pairs = sorted((r.v, r.i) for r in df.select("v", range_index(F.col("v")).alias("i")).collect())
     indexes = [i for _, i in pairs]
     assert indexes == sorted(indexes)
+
+
+def test_relationship_checks_join_each_value_once(spark):
+    from spendhouse.operators.quality import check_relationship
+    child = spark.createDataFrame([("a",), ("a",), ("x",), ("x",), ("y",), (None,)], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "p string")
+    found = check_relationship(child, "k", parent, "p")
+    assert tuple(found.first()) == ("relationships_k", 3, False)
+    assert tuple(check_relationship(child.where("k = 'a'"), "k", parent, "p").first()) == ("relationships_k", 0, True)
+    join = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
+    assert "Aggregate [k" in join
