@@ -26,3 +26,21 @@ def test_relationship_checks_join_each_value_once(spark):
     assert tuple(check_relationship(child.where("k = 'a'"), "k", parent, "p").first()) == ("relationships_k", 0, True)
     join = found._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti")[1]
     assert "Aggregate [k" in join
+
+
+def test_payments_are_not_shuffled_by_names_or_zip_codes(spark):
+    from spendhouse.operators.geography import backfill_population, standardize_by_zip
+    from spendhouse.operators.rules import apply_on_distinct, first_rules
+    rows = spark.createDataFrame([("Acme Inc", "Oslo", "MN", "55000", "United States"), (None, "Oslo", "MN", "1", "United States")],
+                                 "name string, city string, state string, zip string, recipient_country string")
+    rows = rows.withColumn("population", F.lit(None).cast("bigint"))
+    rules = spark.createDataFrame([(1, "acme%", "Acme Holding")], "rule_no int, name_pattern string, parent_company string")
+    reference = spark.createDataFrame([("55000", "Oslo", "MN", 7)], "zip_code string, city string, state_id string, population long")
+    ruled = first_rules(rows, rules, "name", "name_pattern", "rule", seen=rows)
+    assert {(r.name, r.rule and r.rule.parent_company) for r in ruled.collect()} == {("Acme Inc", "Acme Holding"), (None, None)}
+    assert {r.population for r in standardize_by_zip(rows, reference).collect()} == {7, None}
+    assert {r.population for r in backfill_population(rows, reference).collect()} == {7}
+    for joined in (ruled, apply_on_distinct(rows, ["name"], "upper", F.upper("name"), rows),
+                   standardize_by_zip(rows, reference), backfill_population(rows, reference)):
+        join = joined._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1].splitlines()[0]
+        assert "rightHint=(strategy=broadcast)" in join
