@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendhouse.functions.text import (blank_to_null, clean_company_name, collapse_spaces,
                                        expand_hospital_name, title_v1, title_v2)
-from spendhouse.operators.rules import apply_on_distinct, first_rules
+from spendhouse.operators.rules import apply_on_distinct, first_rules, on_same
 
 
 
@@ -25,9 +25,13 @@ def resolve_hospital_systems(df: DataFrame, rules: DataFrame, name: str, city: s
 def resolve_parent_companies(df: DataFrame, rules: DataFrame, name: str, out_col: str, style: str = "v1",
                              seen: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the parent company that the rules (rule_no, name_pattern, parent_company) give
-    for a maker's or brand's name as recorded. Other names are only tidied."""
+    for a maker's or brand's name as recorded. Other names are only tidied. With ``seen`` (see
+    :func:`~spendhouse.operators.rules.first_rules`) each distinct name is tidied once, not in every row."""
+    if seen is not None:
+        resolved = resolve_parent_companies(seen.select(name).distinct(), rules, name, out_col, style)
+        return on_same(df, F.broadcast(resolved), [name])
     tidy = clean_company_name(title_v1(F.col(name))) if style == "v1" else title_v2(collapse_spaces(F.col(name)))
-    out = first_rules(df, rules, name, "name_pattern", "_rule", seen=seen)
+    out = first_rules(df, rules, name, "name_pattern", "_rule")
     return out.withColumn(out_col, F.coalesce(F.col("_rule")["parent_company"], tidy)).drop("_rule")
 
 

@@ -9,21 +9,19 @@ from spendhouse.functions.text import blank_to_null
 
 
 def synonym_lookup(synonyms: DataFrame, original_col: str, standard_col: str) -> DataFrame:
-    """Group a synonym map by lower-cased original: one row per key with every
-    (original, standard) pair. Synonym maps are curated lists of at most a few thousand
+    """Group a synonym map by lower-cased original: one row per key with the smallest standard
+    value of each spelling and of all. Synonym maps are curated lists of at most a few thousand
     entries, so the result is broadcast to the jobs that apply it."""
-    return (synonyms.groupBy(F.lower(F.col(original_col)).alias("_syn_key"))
-            .agg(F.collect_list(F.struct(F.col(original_col).alias("o"),
-                                         F.col(standard_col).alias("s"))).alias("_syn_pairs")))
+    spellings = (synonyms.where(F.col(original_col).isNotNull()).groupBy(F.col(original_col).alias("o"))
+                 .agg(F.min(standard_col).alias("s")))
+    return (spellings.groupBy(F.lower("o").alias("_syn_key"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("o", "s"))).alias("_syn_exact"), F.min("s").alias("_syn_any")))
 
 
 def _resolve(value: Column) -> Column:
-    """Pick the standard value for ``value`` from the joined pairs: an exact-case match
+    """Pick the standard value for ``value`` from the joined synonyms: an exact-case match
     wins, then the smallest standard value; no match keeps the value."""
-    exact = F.filter(F.col("_syn_pairs"), lambda p: p["o"] == value)
-    best_exact = F.array_min(F.transform(exact, lambda p: p["s"]))
-    best_any = F.array_min(F.transform(F.col("_syn_pairs"), lambda p: p["s"]))
-    return F.coalesce(best_exact, best_any, value)
+    return F.coalesce(F.col("_syn_exact")[value], F.col("_syn_any"), value)
 
 
 def apply_synonyms(df: DataFrame, column: str, lookup: DataFrame, out_col: str | None = None
@@ -31,7 +29,7 @@ def apply_synonyms(df: DataFrame, column: str, lookup: DataFrame, out_col: str |
     """Replace ``column`` by its standard synonym (matching ignores case), one hop."""
     joined = df.join(F.broadcast(lookup), F.lower(F.col(column)) == F.col("_syn_key"), "left")
     return (joined.withColumn(out_col or column, _resolve(F.col(column)))
-            .drop("_syn_key", "_syn_pairs"))
+            .drop("_syn_key", "_syn_exact", "_syn_any"))
 
 
 def map_values(values: DataFrame, column: str, synonyms: DataFrame, original_col: str,

@@ -159,16 +159,17 @@ def clean_names(df: DataFrame) -> DataFrame:
 
 
 def clean_locations(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "recipient_city": T.clean_city(F.col("recipient_city")),
+    out = df.withColumns({
+        "recipient_city": T.title_v1(F.col("recipient_city")),
         "recipient_state": F.upper("recipient_state"),
         "recipient_country": T.title_v1(F.col("recipient_country")),
-        "travel_city": T.clean_city(F.col("travel_city")),
+        "travel_city": T.title_v1(F.col("travel_city")),
         "travel_state": F.upper("travel_state"),
         "travel_country": T.title_v1(F.col("travel_country")),
         "subsidiary_state": F.upper("subsidiary_state"),
         "subsidiary_country": T.title_v1(F.col("subsidiary_country")),
     })
+    return out.withColumns({c: T.expand_city_suffix(F.col(c)) for c in ("recipient_city", "travel_city")})
 
 
 def override_by_zip(df: DataFrame, reference: DataFrame) -> DataFrame:
